@@ -36,6 +36,11 @@ class Trail:
     null_text: str | None = "null"
 
 
+def _field(name: str):
+    """One-argument lambda for ``transform`` (a two-argument one would receive the index)."""
+    return lambda r: r[name]
+
+
 def ordered_trails(df: DataFrame, group_cols: list[str], order_cols: list[str], trails: list[Trail],
                    sep: str = "\n", time_col: str = "event_timestamp",
                    chunk_micros: int = DEFAULT_CHUNK_MICROS, count_name: str | None = "event_count") -> DataFrame:
@@ -49,7 +54,7 @@ def ordered_trails(df: DataFrame, group_cols: list[str], order_cols: list[str],
                      F.struct(*[F.col(c) for c in order_cols], *vals).alias("_row"))
     per_chunk = []
     for i, t in enumerate(trails):
-        items = F.transform(F.col("_sorted"), lambda r, i=i: r[f"_v{i}"])
+        items = F.transform(F.col("_sorted"), _field(f"_v{i}"))
         if t.null_text is None:
             joined = F.array_join(items, sep)
             has_any = F.exists(items, lambda x: x.isNotNull())
@@ -63,7 +68,7 @@ def ordered_trails(df: DataFrame, group_cols: list[str], order_cols: list[str],
     level2 = level1.groupBy(*group_cols).agg(parts.alias("_parts"), F.sum("_n").alias("_n"))
     outs = []
     for i, t in enumerate(trails):
-        pieces = F.transform(F.col("_parts"), lambda r, i=i: r[f"_p{i}"])
+        pieces = F.transform(F.col("_parts"), _field(f"_p{i}"))
         joined = F.array_join(pieces, sep)
         if t.null_text is None:
             joined = F.when(F.exists(pieces, lambda x: x.isNotNull()), joined)

@@ -179,9 +179,15 @@ def session_page_trail(spark: SparkSession, root: str) -> DataFrame:
         Trail("pages", F.col("page"), "null"),
         Trail("referrers", param_string("page_referrer"), "null"),
     ])
-    distinct_pages = rows.groupBy(*KEYS).agg(F.count_distinct("page").alias("distinct_pages"))
-    return (trails.join(distinct_pages, [trails[k].eqNullSafe(distinct_pages[k]) for k in KEYS], "inner")
-            .select(*[trails[k] for k in KEYS], "pages", "referrers", "distinct_pages", "event_count"))
+    distinct_pages = (rows.groupBy(*KEYS).agg(F.count_distinct("page").alias("distinct_pages"))
+                      .withColumnsRenamed({k: f"_d_{k}" for k in KEYS}))
+    cond = [F.col(k).eqNullSafe(F.col(f"_d_{k}")) for k in KEYS]
+    return (trails.join(distinct_pages, cond, "inner")
+            .select(*KEYS, "pages", "referrers", "distinct_pages", "event_count"))
+
+
+def _null_text(c: F.Column) -> F.Column:
+    return F.coalesce(c, F.lit("null"))
 
 
 def session_journey_report(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
@@ -194,11 +200,10 @@ def session_journey_report(spark: SparkSession, root: str, start: str | None = N
     """
     events = scan_event_shards(spark, root, start, end)
     src, med = F.col("traffic_source.source"), F.col("traffic_source.medium")
-    null_text = lambda c: F.coalesce(c, F.lit("null"))
     rows = (_trail_rows(events)
-            .withColumn("ga4_session_source_medium", F.concat(null_text(src), F.lit(","), null_text(med)))
-            .withColumn("ga4_session_source", null_text(src))
-            .withColumn("ga4_session_medium", null_text(med)))
+            .withColumn("ga4_session_source_medium", F.concat(_null_text(src), F.lit(","), _null_text(med)))
+            .withColumn("ga4_session_source", _null_text(src))
+            .withColumn("ga4_session_medium", _null_text(med)))
     p_src, p_med, p_cmp = param_string("source"), param_string("medium"), param_string("campaign")
     click = F.col("session_traffic_source_last_click.manual_campaign")
     group = [*KEYS, "ga4_session_source_medium", "ga4_session_source", "ga4_session_medium"]
@@ -207,7 +212,7 @@ def session_journey_report(spark: SparkSession, root: str, start: str | None = N
         Trail("concatenated_event_timestamp", _time_of_day(), None),
         Trail("page_location", param_string("page_location")),
         Trail("page_referrer", param_string("page_referrer")),
-        Trail("event_source_medium", F.concat(null_text(p_src), F.lit(","), null_text(p_med))),
+        Trail("event_source_medium", F.concat(_null_text(p_src), F.lit(","), _null_text(p_med))),
         Trail("event_params_source", p_src),
         Trail("event_params_medium", p_med),
         Trail("event_params_campaign", p_cmp),
@@ -244,7 +249,355 @@ def session_event_totals(spark: SparkSession, root: str) -> DataFrame:
     totals = totals.select(*KEYS, "page_view_count", "purchases_qty",
                            F.when(F.col("purchases_qty") == 0, F.lit(0).cast("bigint"))
                            .otherwise(F.col("_value_sum")).alias("purchases_total"))
-    cond = [events[k].eqNullSafe(totals[k]) for k in KEYS]
+    totals = totals.withColumnsRenamed({k: f"_t_{k}" for k in KEYS})
+    cond = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in KEYS]
     return events.join(totals, cond, "left").select(
-        events["user_pseudo_id"], events["ga_session_id"], "event_date", "event_timestamp", "event_name",
-        "page_view_count", "purchases_qty", "purchases_total")
+        *KEYS, "event_date", "event_timestamp", "event_name", "page_view_count", "purchases_qty", "purchases_total")
+
+
+# --------------------------------------------------------------------------- session reports
+
+def new_vs_returning_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sessions and users split into new and returning visitors."""
+    kinds = ss.session_visit_kind(web_events(spark, root))
+    is_new = (F.col("has_first_visit") == 1) | (F.coalesce(F.col("session_number") == 1, F.lit(False)))
+    return (kinds.withColumn("visitor_type", F.when(is_new, "new").otherwise("returning"))
+            .groupBy("session_date", "visitor_type")
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_pseudo_id").alias("users")))
+
+
+def _money(image_sum_col) -> F.Column:
+    return fixed_point_to_decimal(image_sum_col, 2)
+
+
+def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, converting sessions, purchases and revenue per first-event campaign touch."""
+    r = _rollup(spark, root)
+    ft = F.col("first_touch")
+    return (r.groupBy(ft["source"].alias("first_source"), ft["medium"].alias("first_medium"),
+                      ft["campaign"].alias("first_campaign"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.count_if(F.col("purchases") > 0).alias("converting"),
+                 F.sum("purchases").cast("bigint").alias("purchases"),
+                 F.coalesce(_money(F.sum("purchase_image")), F.lit(0).cast("decimal(28,2)")).alias("revenue")))
+
+
+def _attributed_sessions(spark: SparkSession, root: str, lookback_s: int = DEFAULT_LOOKBACK_SECONDS) -> DataFrame:
+    """Session rollup with the prior-lookback attribution and its ``source_medium`` label."""
+    attributed = _attributed_prior(_rollup(spark, root), lookback_s)
+    return attributed.withColumn("source_medium", source_medium_label(F.col("attributed_touch")))
+
+
+def _purchase_rows(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Purchase events (positive USD value) keyed by the (user, session id) pair."""
+    events = scan_event_shards(spark, root, start, end)
+    return (events.where((F.col("event_name") == "purchase") & (F.col("event_value_in_usd") > 0))
+            .select("user_pseudo_id", session_id_param().alias("ga_session_id"),
+                    F.col("ecommerce.transaction_id").alias("transaction_id"),
+                    F.col("event_value_in_usd").alias("value_usd"))
+            .where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()))
+
+
+def attributed_revenue_daily(spark: SparkSession, root: str,
+                             lookback_s: int = DEFAULT_LOOKBACK_SECONDS) -> DataFrame:
+    """Revenue, purchases, distinct orders and sessions per session date and attributed source.
+
+    Only sessions with a purchase take part, so the purchase rows are joined
+    to that subset of sessions rather than to every session.
+    """
+    sessions = (_attributed_sessions(spark, root, lookback_s).where(F.col("purchases") > 0)
+                .select(*KEYS, "session_date", "source_medium"))
+    rows = _purchase_rows(spark, root).join(sessions, KEYS, "inner")
+    return (rows.groupBy("session_date", "source_medium")
+            .agg(F.count_distinct(*[F.col(k) for k in KEYS]).alias("sessions"),
+                 F.count(F.lit(1)).alias("purchases"),
+                 F.count_distinct("transaction_id").alias("orders"),
+                 exact_money_sum("value_usd").alias("revenue")))
+
+
+def conversion_by_page_type(spark: SparkSession, root: str, site: classify.SiteProfile = DEFAULT_SITE,
+                            lookback_s: int = DEFAULT_LOOKBACK_SECONDS) -> DataFrame:
+    """Sessions, converting sessions and conversion rate per landing page type and source."""
+    typed = _page_typed(_attributed_sessions(spark, root, lookback_s), site)
+    return (typed.groupBy("page_type", "source_medium")
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("purchases") > 0).alias("converting"))
+            .withColumn("cvr", round_ratio("converting", "sessions", 1, 4).cast("decimal(10,4)")))
+
+
+def daily_engagement_by_host(spark: SparkSession, root: str, site: classify.SiteProfile = DEFAULT_SITE) -> DataFrame:
+    """Daily sessions, users, bounces and average minutes per normalized host and region."""
+    r = _classify_host(_rollup(spark, root).where(F.col("counted_events") > 0), "first_hostname", site)
+    return (r.groupBy("session_date", "extracted_hostname", "region_extracted")
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_pseudo_id").alias("users"),
+                 F.count_if(F.col("counted_events") == 1).alias("bounces"),
+                 F.sum(F.col("last_ts") - F.col("first_ts")).alias("_dur"), F.count(F.lit(1)).alias("_n"))
+            .select("session_date", "extracted_hostname", "region_extracted", "sessions", "users", "bounces",
+                    round_ratio(F.col("_dur"), F.col("_n") * F.lit(60_000_000), 1, 2).alias("avg_minutes")))
+
+
+def daily_landing_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, users, pages, bounces and revenue per day and landing page (plain numbers)."""
+    r = _rollup(spark, root).where(F.col("landing_title").isNotNull() & (F.col("counted_events") > 0))
+    return (r.groupBy("session_date", "landing_title", "landing_url")
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_pseudo_id").alias("users"),
+                 F.sum("pages").cast("bigint").alias("total_pages"),
+                 F.count_if(F.col("counted_events") == 1).alias("bounces"),
+                 _money(F.sum("purchase_image")).alias("revenue")))
+
+
+def first_touch_user_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Users, buyers and revenue per user-level first-touch source and medium."""
+    events = web_events(spark, root).where(F.col("user_pseudo_id").isNotNull())
+    paid = (F.col("event_name") == "purchase") & (F.col("event_value_in_usd") > 0)
+    users = events.groupBy("user_pseudo_id").agg(
+        ss.first_by_order(F.struct(F.col("traffic_source.source").alias("s"),
+                                   F.col("traffic_source.medium").alias("m"))).alias("first"),
+        F.count_if(paid).alias("purchases"),
+        F.sum(F.when(paid, fixed_point("event_value_in_usd"))).alias("image"))
+    return (users.groupBy(F.col("first.s").alias("first_source"), F.col("first.m").alias("first_medium"))
+            .agg(F.count(F.lit(1)).alias("users"), F.count_if(F.col("purchases") > 0).alias("buyers"),
+                 F.coalesce(_money(F.sum("image")), F.lit(0).cast("decimal(28,2)")).alias("revenue")))
+
+
+def user_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per device id: first and last event, active days, sessions, page views, purchases, revenue."""
+    events = web_events(spark, root).where(F.col("user_pseudo_id").isNotNull())
+    is_purchase = F.col("event_name") == "purchase"
+    return events.groupBy("user_pseudo_id").agg(
+        F.min("event_timestamp").alias("first_seen"), F.max("event_timestamp").alias("last_seen"),
+        F.count_distinct("event_date").alias("active_days"),
+        F.count_distinct(session_id_param()).alias("sessions"),
+        F.count_if(F.col("event_name") == "page_view").alias("page_views"),
+        F.count_if(is_purchase).alias("purchases"),
+        F.coalesce(exact_money_sum(F.when(is_purchase & (F.col("event_value_in_usd") > 0),
+                                          F.col("event_value_in_usd"))),
+                   F.lit(0).cast("decimal(28,2)")).alias("revenue"))
+
+
+def user_daily_report(spark: SparkSession, root: str, start: str = "20240101", end: str = "20240331",
+                      home_country: str = "United States") -> DataFrame:
+    """Per user, day, device and place: page views, sessions and the sessions' purchase totals.
+
+    Events are first reduced to one row per (session, day, device, place)
+    with partial counts; session totals are then summed over those few rows
+    per session (a window over reduced data, not over events) and the result
+    is rolled up. Sessions with equal totals on one day merge, as designed.
+    """
+    events = scan_event_shards(spark, root, start, end)
+    is_purchase = F.col("event_name") == "purchase"
+    dims = ["event_date", "device_category", "region", "city", "us_non_us"]
+    reduced = (events.select(
+        "user_pseudo_id", session_id_param().alias("ga_session_id"), "event_date", "event_name",
+        F.col("device.category").alias("device_category"), F.col("geo.region").alias("region"),
+        F.col("geo.city").alias("city"), classify.domestic_flag(F.col("geo.country"), home_country).alias("us_non_us"),
+        F.col("traffic_source.source").alias("ts_source"), F.col("traffic_source.medium").alias("ts_medium"),
+        param_string("campaign").alias("campaign"), param_int("value").alias("value_int"))
+        .where(F.col("ga_session_id").isNotNull())
+        .groupBy(*KEYS, *dims).agg(
+            F.count_if(F.col("event_name") == "page_view").alias("pv"),
+            F.count_if(is_purchase).alias("donations"),
+            F.sum(F.when(is_purchase, F.col("value_int"))).alias("amount"),
+            F.max("ts_source").alias("session_source"), F.max("ts_medium").alias("session_medium"),
+            F.max("campaign").alias("session_campaign")))
+    w = Window.partitionBy(*KEYS)
+    totals = (reduced
+              .withColumn("pv", F.sum("pv").over(w))
+              .withColumn("donations", F.sum("donations").over(w))
+              .withColumn("amount", F.sum("amount").over(w))
+              .withColumn("donations_amount", F.when(F.col("donations") == 0, F.lit(0).cast("bigint"))
+                          .otherwise(F.col("amount"))))
+    return (totals.groupBy(F.try_to_date(F.col("event_date"), "yyyyMMdd").alias("date"), "user_pseudo_id",
+                           "device_category", "region", "city", "us_non_us",
+                           F.col("donations").cast("bigint").alias("donations"), "donations_amount")
+            .agg(F.max("session_source").alias("session_source"), F.max("session_medium").alias("session_medium"),
+                 F.max("session_campaign").alias("session_campaign"), F.max("pv").cast("bigint").alias("pageviews"),
+                 F.count_distinct("ga_session_id").alias("session_count"))
+            .select("date", "user_pseudo_id", "device_category", "session_source", F.lit("").alias("keyword"),
+                    "session_medium", F.lit("").alias("ad_content"), "session_campaign",
+                    F.lit("").alias("channel_grouping"), "pageviews", "session_count", "region", "city",
+                    F.lit("").alias("country"), "us_non_us", "donations", "donations_amount"))
+
+
+def landing_performance_report(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
+                               site: classify.SiteProfile = DEFAULT_SITE,
+                               lookback_s: int = DEFAULT_LOOKBACK_SECONDS) -> DataFrame:
+    """Engagement, conversion and revenue per day, host, attributed source and landing page.
+
+    Sessions carry their first-hit host class, landing page and type, and the
+    prior-lookback attribution. As in the original report a session with n
+    purchases contributes n rows to the averages (the purchase fan-out), a
+    repeated transaction id counts once in ``orders`` but each time in
+    ``revenue``, and sessions without a landing title are dropped after the
+    attribution window so they still pass on their touch.
+    """
+    r = _attributed_prior(_rollup(spark, root, start=start, end=end), lookback_s)
+    r = _classify_host(r.where(F.col("counted_events") > 0), "first_hostname", site)
+    r = (r.withColumn("page_type", classify.page_type("production_domain_flag", "landing_url", site.home_url))
+         .where(F.col("first_hostname").isNotNull() & F.col("landing_title").isNotNull()))
+    purchases = _purchase_rows(spark, root, start, end)
+    # Purchases are joined only to sessions that have one; the other sessions keep one row.
+    buying = r.where(F.col("purchases") > 0).join(purchases, KEYS, "left")
+    fanned = r.where(F.coalesce(F.col("purchases"), F.lit(0)) == 0).withColumn(
+        "transaction_id", F.lit(None).cast("string")).withColumn("value_usd", F.lit(None).cast("double"))
+    rows = fanned.unionByName(buying.select(*fanned.columns))
+    t = F.col("attributed_touch")
+    dur = (F.col("last_ts") - F.col("first_ts"))
+    n = F.count(F.lit(1))
+    bounce = (F.col("counted_events") == 1).cast("int")
+    single = (F.col("pages") == 1).cast("int")
+    sid_key = ev.session_key("user_pseudo_id", "ga_session_id")
+    out = (rows.groupBy(
+        F.col("session_date").alias("date"), F.col("first_hostname").alias("hostname"), "extracted_hostname",
+        "production_domain_flag", "region_extracted", source_medium_label(t).alias("source_medium"),
+        F.coalesce(t["source"], F.lit("(direct)")).alias("source"),
+        F.coalesce(t["medium"], F.lit("(none)")).alias("medium"),
+        F.col("landing_title").alias("session_landing_page"),
+        F.col("landing_url").alias("session_landing_page_link"), "page_type")
+        .agg(round_ratio(F.sum(dur), n * F.lit(60_000_000), 1, 2).alias("avg_session_duration_minutes"),
+             round_ratio(F.sum(dur), F.lit(60_000_000), 1, 2).alias("total_session_duration_minutes"),
+             round_ratio(F.sum("pages"), n, 1, 2).alias("pages_per_session"),
+             F.sum("pages").cast("bigint").alias("total_pages"),
+             round_ratio(F.sum(bounce), n, 1, 2).alias("_bounce_rate"),
+             F.sum(bounce).cast("bigint").alias("total_bounces"),
+             round_ratio(F.sum(single), n, 1, 2).alias("_single_rate"),
+             F.sum(single).cast("bigint").alias("total_single_page_sessions"),
+             F.count_distinct("user_pseudo_id").alias("unique_users"),
+             F.count_distinct(sid_key).alias("sessions"),
+             F.count_distinct("transaction_id").alias("orders"),
+             exact_money_sum("value_usd").alias("_revenue"))
+        .withColumn("cvr", round_ratio("orders", "sessions", 1, 2))
+        .withColumn("bounce_rate", F.col("_bounce_rate").cast("string"))
+        .withColumn("single_page_rate", F.col("_single_rate").cast("string"))
+        .withColumn("revenue", F.when(F.col("_revenue").isNotNull(),
+                                      F.concat(F.lit("$"), F.col("_revenue").cast("string")))))
+    return out.select(
+        "date", "hostname", "extracted_hostname", "production_domain_flag", "region_extracted", "source_medium",
+        "source", "medium", "session_landing_page", "session_landing_page_link", "page_type",
+        "avg_session_duration_minutes", "total_session_duration_minutes", "pages_per_session", "total_pages",
+        "bounce_rate", "total_bounces", "single_page_rate", "total_single_page_sessions", "unique_users",
+        "sessions", "orders", "cvr", "revenue").orderBy(F.desc("date"), F.desc("sessions"))
+
+
+# --------------------------------------------------------------------------- audits and profiles
+
+def heavy_user_detection(spark: SparkSession, root: str, threshold: float = 0.05) -> DataFrame:
+    """Device ids whose share of a day's events reaches ``threshold`` (likely automated)."""
+    events = web_events(spark, root).select("event_date", "user_pseudo_id",
+                                            session_id_param().alias("sid"))
+    per_user = (events.where(F.col("user_pseudo_id").isNotNull()).groupBy("event_date", "user_pseudo_id")
+                .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("sid").alias("sessions")))
+    # One row per shard date; the join is converted to a broadcast at run time when it is small.
+    totals = events.groupBy("event_date").agg(F.count(F.lit(1)).alias("total"))
+    return (per_user.join(totals, "event_date")
+            .where(F.col("events").cast("double") >= F.lit(threshold) * F.col("total"))
+            .select("event_date", "user_pseudo_id", "events",
+                    round_ratio("events", "total", 1, 4).cast("decimal(10,4)").alias("share"), "sessions"))
+
+
+def transaction_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction ids on two or more purchase events, with the revenue counted twice."""
+    p = ev.purchase_events(web_events(spark, root)).where(F.col("transaction_id").isNotNull())
+    g = (p.groupBy("transaction_id")
+         .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("session_key").alias("sessions"),
+              F.sum(fixed_point("value_usd")).alias("_sum"), F.max("value_usd").alias("_max"))
+         .where(F.col("events") >= 2))
+    return g.select("transaction_id", "events", "sessions", _money(F.col("_sum")).alias("total_usd"),
+                    _money(F.col("_sum") - fixed_point(F.col("_max"))).alias("excess_usd"))
+
+
+def event_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per shard: rows and counts of rows failing the checks the reports rely on.
+
+    Whole-row repeats are found by grouping on every column (nested values
+    included); the other checks are counted on the de-duplicated rows times
+    their multiplicity, so the table is shuffled once.
+    """
+    events = web_events(spark, root)
+    distinct_rows = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_k"))
+    k = F.col("_k")
+    is_purchase = F.col("event_name") == "purchase"
+
+    def times(cond):
+        return F.sum(F.when(cond, k).otherwise(F.lit(0))).cast("bigint")
+
+    return distinct_rows.groupBy("event_date").agg(
+        F.sum(k).cast("bigint").alias("rows"),
+        times(F.col("user_pseudo_id").isNull()).alias("missing_user"),
+        times(session_id_param().isNull()).alias("missing_session"),
+        times(F.col("device.web_info.hostname").isNull()).alias("missing_host"),
+        times(param_string("page_location").isNull()).alias("missing_location"),
+        F.sum(k - 1).cast("bigint").alias("duplicate_rows"),
+        times(is_purchase & F.col("event_value_in_usd").isNull()).alias("purchases_without_value"),
+        times(is_purchase & (F.col("event_value_in_usd") <= 0)).alias("nonpositive_value"))
+
+
+def event_param_key_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per event name and parameter key: entries, events having it, repeats and filled slots.
+
+    Each event's array is summarised per distinct key inside the row, so the
+    shuffle carries one small row per (event, key) and no row identity is
+    needed.
+    """
+    events = web_events(spark, root).select("event_name", "event_params")
+    per_key = F.transform(
+        F.array_distinct(F.transform("event_params", lambda p: p["key"])),
+        lambda key: F.struct(
+            key.alias("key"),
+            F.size(F.filter("event_params", lambda p: p["key"].eqNullSafe(key))).alias("n"),
+            F.size(F.filter("event_params", lambda p: p["key"].eqNullSafe(key)
+                            & p["value"]["string_value"].isNotNull())).alias("s"),
+            F.size(F.filter("event_params", lambda p: p["key"].eqNullSafe(key)
+                            & p["value"]["int_value"].isNotNull())).alias("i"),
+            F.size(F.filter("event_params", lambda p: p["key"].eqNullSafe(key)
+                            & p["value"]["double_value"].isNotNull())).alias("d")))
+    rows = events.select("event_name", F.explode(per_key).alias("e"))
+    return rows.groupBy("event_name", F.col("e.key").alias("key")).agg(
+        F.sum("e.n").cast("bigint").alias("entries"), F.count(F.lit(1)).alias("events_with_key"),
+        F.count_if(F.col("e.n") >= 2).alias("events_with_repeat"),
+        F.sum("e.s").cast("bigint").alias("string_slot"), F.sum("e.i").cast("bigint").alias("int_slot"),
+        F.sum("e.d").cast("bigint").alias("double_slot"))
+
+
+# --------------------------------------------------------------------------- approximate reports
+
+def approx_daily_unique_users(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct users and sessions per shard date (HyperLogLog++, ``rsd`` error)."""
+    events = web_events(spark, root)
+    sid = session_id_param()
+    session = F.when(F.col("user_pseudo_id").isNotNull() & sid.isNotNull(),
+                     F.struct(F.col("user_pseudo_id"), sid))
+    return events.groupBy("event_date").agg(
+        F.approx_count_distinct("user_pseudo_id", rsd).alias("users"),
+        F.approx_count_distinct(session, rsd).alias("sessions"))
+
+
+def approx_distinct_transactions_by_source(spark: SparkSession, root: str, rsd: float = 0.01,
+                                           lookback_s: int = DEFAULT_LOOKBACK_SECONDS) -> DataFrame:
+    """Approximate distinct transactions and exact revenue per attributed source and medium."""
+    sessions = (_attributed_sessions(spark, root, lookback_s).where(F.col("purchases") > 0)
+                .select(*KEYS, "source_medium"))
+    rows = _purchase_rows(spark, root).where(F.col("transaction_id").isNotNull()).join(sessions, KEYS, "inner")
+    return rows.groupBy("source_medium").agg(F.approx_count_distinct("transaction_id", rsd).alias("orders"),
+                                             exact_money_sum("value_usd").alias("revenue"))
+
+
+def approx_session_duration_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate p50/p90/p99 session minutes per device category of the first event."""
+    r = _rollup(spark, root)
+    minutes = (F.col("last_ts") - F.col("first_ts")).cast("double") / F.lit(60_000_000.0)
+    q = F.percentile_approx(minutes, [0.5, 0.9, 0.99], accuracy)
+    return (r.groupBy(F.col("first_device_category").alias("device_category"))
+            .agg(F.count(F.lit(1)).alias("sessions"), q.alias("_q"))
+            .select("device_category", "sessions", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
+                    F.col("_q")[2].alias("p99")))
+
+
+def approx_top_landing_pages(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent landing URLs with their session counts.
+
+    Counts are exact: a distributed count per URL (partially aggregated, so
+    memory per task is bounded by its distinct URLs) followed by a top-k.
+    """
+    r = ss.session_landing_pages(_rollup(spark, root)).where(F.col("landing_url").isNotNull())
+    return (r.groupBy(F.col("landing_url").alias("url")).agg(F.count(F.lit(1)).alias("sessions"))
+            .orderBy(F.desc("sessions"), F.asc("url")).limit(k))
