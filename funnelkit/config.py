@@ -44,16 +44,16 @@ def storage_root(spark: SparkSession) -> str:
     """Shared folder for written tables and stream checkpoints.
 
     The cluster names it in ``spark.checkpoint.dir``; every executor and the
-    driver can reach it. When the setting is missing (a local test session), a
-    fresh folder is made and recorded in the session so later calls agree.
+    driver can reach it. When the setting is missing (a local test session),
+    a fresh folder is made once and registered as the context's checkpoint
+    folder, so later calls in the same application agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         base = os.environ.get("TMPDIR", "/tmp")
         root = os.path.join(base, f"funnelkit-{uuid.uuid4().hex[:12]}")
         os.makedirs(root, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")

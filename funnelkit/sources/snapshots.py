@@ -1,0 +1,159 @@
+"""Append-only versioned tables: atomic replacement without deleting files.
+
+A table folder holds immutable version folders ``v=<version>/`` written by
+ordinary Spark Parquet writes, and a commit log ``_commits/`` of small
+Parquet files, one appended per commit after its data is fully written.
+Readers look only at committed versions, so they see the old or the new
+content, never a half-written one, and nothing is overwritten in place:
+
+* a whole-table commit replaces everything (``partitions=None``);
+* a partial commit replaces only the listed values of the partition column
+  (e.g. the shard dates a run processed);
+* commit records can carry a JSON ``info`` payload (load counts, progress
+  markers) so reruns can skip work already committed and still report it.
+
+The commit log grows by one small row per commit; reading it collects at
+most that many rows to the driver. Old versions stay on storage until an
+operator removes them; compaction is a whole-table commit of :meth:`read`.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.StringType(), False),
+    T.StructField("committed_ns", T.LongType(), False),
+    T.StructField("partitions", T.ArrayType(T.StringType()), True),
+    T.StructField("schema_json", T.StringType(), False),
+    T.StructField("info", T.StringType(), True),
+])
+
+
+@dataclass(frozen=True)
+class Commit:
+    version: str
+    committed_ns: int
+    partitions: tuple[str, ...] | None
+    schema: T.StructType
+    info: dict
+
+
+class VersionedTable:
+    """A table under ``root`` with an optional string partition column."""
+
+    def __init__(self, spark: SparkSession, root: str, partition_col: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_col = partition_col
+        self._log: list[Commit] | None = None  # commit log, loaded once; this object is the only writer
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def version_path(self, version: str) -> str:
+        return f"{self.root}/v={version}"
+
+    # ----------------------------------------------------------------- writing
+    def commit(self, df: DataFrame, partitions: list[str] | None = None, info: dict | None = None) -> str:
+        """Write ``df`` as a new version and publish it.
+
+        With ``partitions``, the version replaces exactly those values of the
+        partition column (rows outside them are not expected in ``df``).
+        """
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:10]}"
+        writer = df.write.mode("errorifexists")
+        if self.partition_col:
+            writer = writer.partitionBy(self.partition_col)
+        writer.parquet(self.version_path(version))
+        self._append_commit(version, partitions, df.schema, info)
+        return version
+
+    def _append_commit(self, version, partitions, schema, info) -> None:
+        committed = self.commits()
+        row = (version, time.time_ns(), list(partitions) if partitions is not None else None, schema.json(),
+               json.dumps(info or {}, sort_keys=True, default=str))
+        (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(self.commits_path))
+        committed.append(Commit(row[0], row[1], tuple(partitions) if partitions is not None else None, schema,
+                                info or {}))
+
+    # ----------------------------------------------------------------- reading
+    def commits(self) -> list[Commit]:
+        if self._log is None:
+            self._log = self._load_commits()
+        return self._log
+
+    def _load_commits(self) -> list[Commit]:
+        try:
+            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).collect()
+        except Exception as exc:  # no commit written yet
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        out = [Commit(r.version, r.committed_ns, tuple(r.partitions) if r.partitions is not None else None,
+                      T.StructType.fromJson(json.loads(r.schema_json)), json.loads(r.info or "{}"))
+               for r in rows]
+        return sorted(out, key=lambda c: (c.committed_ns, c.version))
+
+    def exists(self) -> bool:
+        return any(c.version for c in self.commits())
+
+    def owners(self) -> tuple[str | None, dict[str, str], T.StructType | None]:
+        """Latest whole-table version, the version owning each replaced partition, and the schema."""
+        base, owned, schema = None, {}, None
+        for c in self.commits():
+            if not c.version:
+                continue
+            schema = c.schema
+            if c.partitions is None:
+                base, owned = c.version, {}
+            else:
+                for p in c.partitions:
+                    owned[p] = c.version
+        return base, owned, schema
+
+    def read(self, schema: T.StructType | None = None, partitions: list[str] | None = None) -> DataFrame:
+        """The committed content (empty with ``schema`` when nothing is committed).
+
+        With ``partitions``, only those partition values are read, and only
+        the versions holding them are opened.
+        """
+        base, owned, committed_schema = self.owners()
+        if partitions is not None:
+            wanted = set(partitions)
+            owned = {p: v for p, v in owned.items() if p in wanted}
+        schema = committed_schema or schema
+        if schema is None:
+            raise ValueError(f"no committed version under {self.root}")
+        if base is None and not owned:
+            return self.spark.createDataFrame([], schema).select(*[f.name for f in schema.fields])
+        parts = []
+        if base is not None:
+            df = self.spark.read.schema(schema).parquet(self.version_path(base))
+            if partitions is not None:
+                df = df.where(F.col(self.partition_col).isin(sorted(set(partitions) - set(owned))))
+            elif owned:
+                df = df.where(~F.col(self.partition_col).isin(list(owned)))
+            parts.append(df)
+        by_version: dict[str, list[str]] = {}
+        for p, v in owned.items():
+            by_version.setdefault(v, []).append(p)
+        for v, ps in sorted(by_version.items()):
+            df = self.spark.read.schema(schema).parquet(self.version_path(v))
+            parts.append(df.where(F.col(self.partition_col).isin(ps)))
+        out = parts[0]
+        for df in parts[1:]:
+            out = out.unionByName(df)
+        return out.select(*[f.name for f in schema.fields])
+
+    def infos(self) -> list[dict]:
+        return [c.info for c in self.commits() if c.info]

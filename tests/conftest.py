@@ -17,10 +17,10 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from funnelkit.config import build_session
-    session = build_session(master="local[*]", shuffle_partitions=8, app_name="funnelkit-tests")
+    session = build_session(master="local[*]", shuffle_partitions=8, app_name="funnelkit-tests",
+                            extra={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+                                   "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
