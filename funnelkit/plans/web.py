@@ -435,11 +435,10 @@ def landing_performance_report(spark: SparkSession, root: str, start: str | None
     r = (r.withColumn("page_type", classify.page_type("production_domain_flag", "landing_url", site.home_url))
          .where(F.col("first_hostname").isNotNull() & F.col("landing_title").isNotNull()))
     purchases = _purchase_rows(spark, root, start, end)
-    # Purchases are joined only to sessions that have one; the other sessions keep one row.
-    buying = r.where(F.col("purchases") > 0).join(purchases, KEYS, "left")
-    fanned = r.where(F.coalesce(F.col("purchases"), F.lit(0)) == 0).withColumn(
-        "transaction_id", F.lit(None).cast("string")).withColumn("value_usd", F.lit(None).cast("double"))
-    rows = fanned.unionByName(buying.select(*fanned.columns))
+    # One left join: a session with n purchases becomes n rows, any other session one row with
+    # NULL purchase columns. Both sides are hash-partitioned on the session key; the session
+    # lineage (rollup and attribution) is computed once.
+    rows = r.join(purchases, KEYS, "left")
     t = F.col("attributed_touch")
     dur = (F.col("last_ts") - F.col("first_ts"))
     n = F.count(F.lit(1))

@@ -22,8 +22,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session's default parallelism.
+
+    A table stored as one small file with a single row group is read by one
+    task, and every operator fused into that stage (parameter lookups,
+    partial aggregation) runs there too. A large table has far more splits
+    than cores and is returned unchanged, so it never pays the extra shuffle.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    width = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < width:
+        return df.repartition(width)
+    return df
+
+
 def web_events(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "web_events")
+    return spread_narrow_scan(read_table(spark, root, "web_events"))
 
 
 def reservations(spark: SparkSession, root: str) -> DataFrame:
