@@ -477,6 +477,71 @@ def landing_performance_report(spark: SparkSession, root: str, start: str | None
         "sessions", "orders", "cvr", "revenue").orderBy(F.desc("date"), F.desc("sessions"))
 
 
+# --------------------------------------------------------------------------- shop funnel and retention
+
+# Shop steps a session can reach, in funnel order; purchase counts only with a positive USD value.
+SHOP_STEPS = ("view_item", "add_to_cart", "begin_checkout")
+
+
+def _ratio(numerator: str, denominator: str) -> F.Column:
+    return F.when(F.col(denominator) > 0, F.col(numerator).cast("double") / F.col(denominator))
+
+
+def ecommerce_step_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions reaching each shop step per session date, with step rates and purchase revenue.
+
+    A session reaches a step when it records that event at all (steps are
+    not required to happen in order, so a rate can exceed 1). Sessions are
+    first reduced to one row of step flags and their exact purchase value
+    (one partial aggregate keyed by session), then summed per date.
+    """
+    events = ev.exclude_events(web_events(spark, root)).select(
+        "user_pseudo_id", session_id_param().alias("ga_session_id"), "event_date", "event_name",
+        "event_value_in_usd").where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull())
+    name = F.col("event_name")
+    bought = (name == "purchase") & (F.col("event_value_in_usd") > 0)
+    flags = [F.max(F.coalesce(name == step, F.lit(False)).cast("int")).alias(step) for step in SHOP_STEPS]
+    sessions = events.groupBy(*KEYS).agg(
+        F.min("event_date").alias("first_event_date"), *flags,
+        F.max(F.coalesce(bought, F.lit(False)).cast("int")).alias("purchase"),
+        F.sum(F.when(bought, fixed_point("event_value_in_usd"))).alias("image"))
+    daily = (sessions.groupBy(F.try_to_date(F.col("first_event_date"), "yyyyMMdd").alias("session_date"))
+             .agg(F.count(F.lit(1)).alias("sessions"),
+                  *[F.sum(step).cast("bigint").alias(f"{step}_sessions") for step in SHOP_STEPS],
+                  F.sum("purchase").cast("bigint").alias("purchase_sessions"),
+                  fixed_point_to_decimal(F.sum("image")).alias("revenue")))
+    return daily.select(
+        "session_date", "sessions", *[f"{step}_sessions" for step in SHOP_STEPS], "purchase_sessions",
+        _ratio("add_to_cart_sessions", "view_item_sessions").alias("cart_per_view"),
+        _ratio("begin_checkout_sessions", "add_to_cart_sessions").alias("checkout_per_cart"),
+        _ratio("purchase_sessions", "begin_checkout_sessions").alias("purchase_per_checkout"),
+        _ratio("purchase_sessions", "sessions").alias("conversion_rate"),
+        F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(28,2)")).alias("revenue"))
+
+
+def weekly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Devices grouped by the week (Monday start) of their first active shard date, active again per later week.
+
+    Device activity is first reduced to distinct ``(device, week)`` rows (a
+    partial aggregate), so the per-device step below sees at most one row
+    per calendar week; the cohort table is weeks by weeks.
+    """
+    week = F.date_trunc("week", F.try_to_date(F.col("event_date"), "yyyyMMdd")).cast("date")
+    active = (web_events(spark, root).where(F.col("user_pseudo_id").isNotNull())
+              .select("user_pseudo_id", week.alias("week")).where(F.col("week").isNotNull())
+              .groupBy("user_pseudo_id", "week").agg(F.count(F.lit(1)).alias("_events")))
+    by_device = Window.partitionBy("user_pseudo_id")
+    cohort = active.select("week", F.min("week").over(by_device).alias("cohort_week"))
+    counts = (cohort.groupBy("cohort_week",
+                             (F.datediff("week", "cohort_week") / F.lit(7)).cast("bigint").alias("week_number"))
+              .agg(F.count(F.lit(1)).alias("active_devices")))
+    # Every device is active in its own cohort week, so week 0 holds the cohort size.
+    size = counts.where(F.col("week_number") == 0).select("cohort_week", F.col("active_devices").alias("cohort_devices"))
+    return (counts.join(size, "cohort_week")
+            .select("cohort_week", "week_number", "active_devices", "cohort_devices",
+                    (F.col("active_devices") / F.col("cohort_devices")).alias("retention")))
+
+
 # --------------------------------------------------------------------------- audits and profiles
 
 def heavy_user_detection(spark: SparkSession, root: str, threshold: float = 0.05) -> DataFrame:
