@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the reports rely on. Time zone: all instants are computed from epoch
 # microseconds, and UTC keeps any timestamp display stable. AQE re-plans joins
@@ -60,3 +61,19 @@ def storage_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     return root.rstrip("/")
+
+
+def checkpoint_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    A reliable checkpoint runs one job to compute the rows and another to
+    write them; the rows are held (memory, then disk) between the two so they
+    are computed once, and released as soon as the written copy exists. The
+    copy keeps the partitioning of ``df`` and survives the loss of executors.
+    """
+    storage_root(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()

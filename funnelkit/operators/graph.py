@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.config import storage_root
+from funnelkit.config import checkpoint_once, storage_root
 
 
 def _materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and continue from the written copy."""
-    return df.checkpoint(eager=True)
+    return checkpoint_once(df)
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, block: int = 20,

@@ -218,8 +218,11 @@ def merge_session_facts(held: DataFrame, partials: DataFrame) -> DataFrame:
 
 
 def session_facts_incremental(spark: SparkSession, root: str, target: str | None = None,
-                              dates_per_step: int = 1) -> DataFrame:
-    """Maintain session facts as shards land, one shard date at a time in ascending order.
+                              dates_per_step: int = 7) -> DataFrame:
+    """Maintain session facts as shards land, ``dates_per_step`` new shard dates per merge, in ascending order.
+
+    A daily run finds one new date; a backfill merges a week of shards per
+    step instead of committing once per day.
 
     The fact table is partitioned by the session's start day (from its id),
     so merging a shard rewrites only the start days its sessions touch: a
