@@ -306,3 +306,40 @@ def booking_quality_report(spark: SparkSession, root: str) -> DataFrame:
                                "unknown_chain", "order_missing", "address_missing", "negative_stay"])
             .unionByName(stack(repeated, ["order_repeated"]))
             .unionByName(stack(orphan, ["collection_orphan"])))
+
+
+# --------------------------------------------------------------------------- lead time
+
+# Lead-time bands in days between the booking's creation date and its arrival date.
+LEAD_TIME_BANDS = (("same day", 0, 0), ("1-7", 1, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91+", 91, None))
+
+
+def lead_time_band(lead_days: Column) -> Column:
+    """Band name for a lead time in days; negative leads are 'negative', a missing one 'unknown'."""
+    band = F.when(lead_days.isNull(), F.lit("unknown")).when(lead_days < 0, F.lit("negative"))
+    for name, low, high in LEAD_TIME_BANDS:
+        cond = lead_days >= low if high is None else lead_days.between(low, high)
+        band = band.when(cond, F.lit(name))
+    return band
+
+
+def booking_lead_time_report(spark: SparkSession, root: str) -> DataFrame:
+    """Made bookings per chain family and lead-time band, with cancellation and no-show shares.
+
+    Each reservation counts once, in its current version (latest
+    ``updated_at``); made bookings are the funnel's booked statuses.
+    Shares are of the bookings in the band.
+    """
+    current = bk.latest_versions(_res(spark, root)).where(bk.status_is("status", *bk.BOOKED))
+    rows = bk.attach_family(current, _chains(spark, root))
+    lead = F.datediff(F.to_date("arrivaldate"), F.to_date("created_at"))
+    canceled = bk.status_is("status", "CANCELED")
+    no_show = bk.status_is("status", "NO SHOW", "NOT HONORED")
+    out = (rows.groupBy("family", lead_time_band(lead).alias("lead_band"))
+           .agg(F.count(F.lit(1)).alias("bookings"),
+                F.count_if(canceled).alias("canceled"),
+                F.count_if(no_show).alias("no_shows"),
+                F.avg(lead).alias("avg_lead_days")))
+    return out.select("family", "lead_band", "bookings", "canceled", "no_shows",
+                      (F.col("canceled") / F.col("bookings")).alias("cancel_share"),
+                      (F.col("no_shows") / F.col("bookings")).alias("no_show_share"), "avg_lead_days")
