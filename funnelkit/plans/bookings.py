@@ -152,7 +152,7 @@ def stay_length_distribution(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("family", "nights").agg(F.count(F.lit(1)).alias("bookings")))
 
 
-def _booking_funnel(rows: DataFrame) -> DataFrame:
+def _booking_funnel(rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     w = F.col("w")
     s = F.col("status")
 
@@ -162,7 +162,7 @@ def _booking_funnel(rows: DataFrame) -> DataFrame:
     def st(*names):
         return bk.status_is(s, *names)
 
-    agg = rows.groupBy(F.col("family").alias("parent")).agg(
+    agg = rows.groupBy(F.col("family").alias("parent"), *extra_keys).agg(
         F.sum(w).cast("bigint").alias("started"),
         wsum(st("ABANDONED")).alias("abandoned"),
         wsum(s.isNotNull() & ~st("ABANDONED")).alias("compl"),
@@ -183,7 +183,7 @@ def _booking_funnel(rows: DataFrame) -> DataFrame:
         wsum(st("NOT HONORED")).alias("not_honored"),
         F.coalesce(F.sum(F.when(st(*bk.STAYED), w * bk.nights())), F.lit(0)).cast("bigint").alias("confnights"))
     return agg.select(
-        "parent", "started", "abandoned", "compl",
+        "parent", *extra_keys, "started", "abandoned", "compl",
         round_ratio("abandoned", "started", 100).alias("abandoned_rt"),
         round_ratio("compl", "started", 100).alias("completed_rt"),
         round_ratio("orig_res", "_attempted", 100).alias("res_rt"),
@@ -208,6 +208,28 @@ def guest_booking_funnel_report(spark: SparkSession, root: str,
     return _booking_funnel(bk.attach_family(rows, _chains(spark, root)))
 
 
+def order_channel(channel="channel") -> Column:
+    """Order channel trimmed and lower-cased; a missing channel is '(none)'."""
+    return F.coalesce(F.lower(F.trim(F.col(channel))), F.lit("(none)"))
+
+
+def order_channel_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """The booking funnel per chain family and order channel.
+
+    As in the family funnel, a reservation counts once for every matching
+    order row and address row; here the order rows are counted per
+    ``(orderid, channel)``, so an order recorded twice with two channels
+    contributes to both.
+    """
+    orders = (tables.booking_orders(spark, root).groupBy("orderid", order_channel().alias("order_channel"))
+              .agg(F.count(F.lit(1)).alias("n_orders")))
+    rows = _res(spark, root).join(orders, "orderid", "inner")
+    addr = bk.address_multiplicity(tables.order_addresses(spark, root))
+    rows = (rows.join(addr, F.col("orderid") == F.col("_addr_order"), "left").drop("_addr_order")
+            .withColumn("w", F.col("n_orders") * F.coalesce(F.col("n_addresses"), F.lit(1))))
+    return _booking_funnel(bk.attach_family(rows, _chains(spark, root)), ("order_channel",))
+
+
 # --------------------------------------------------------------------------- collections
 
 def _matched_billable(spark, root, start, end) -> DataFrame:
