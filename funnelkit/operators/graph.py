@@ -72,32 +72,31 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, block:
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def connected_components(edges: DataFrame, a: str = "a", b: str = "b", block: int = 4) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Label every vertex with the smallest vertex id of its component: ``(vertex, component)``.
 
-    Min-label propagation over an undirected edge list with a self-loop per
-    vertex, so one round is one join and one grouped minimum over the
-    previous labels. Rounds run in blocks of ``block`` per job; the labels
-    are checkpointed after each block, and iteration stops at the first
-    block whose last round changes no label (a fixed point).
+    Edges are contracted into stars. In one round, every vertex first hands
+    its larger neighbours to its smallest one, then does the same with its
+    smaller neighbours. The number of rounds grows with the logarithm of the
+    longest chain, and no vertex's neighbours are ever gathered in one place:
+    a round is grouped minima joined back to the edges. Each round's edges are
+    checkpointed; when a round changes none, each vertex points at its label.
     """
-    storage_root(edges.sparkSession)
-    ends = edges.select(F.col(a).alias("u"), F.col(b).alias("v"))
-    und = (ends.union(ends.select(F.col("v").alias("u"), F.col("u").alias("v")))
-           .union(ends.select("u", F.col("u").alias("v"))).union(ends.select(F.col("v").alias("u"), "v"))
-           .distinct())
-    und = _materialise(und)
-
-    def step(labels: DataFrame) -> DataFrame:
-        return (und.join(labels, und["v"] == labels["vertex"])
-                .groupBy(F.col("u").alias("vertex")).agg(F.min("component").alias("component")))
-
-    labels = und.select(F.col("u").alias("vertex")).distinct().withColumn("component", F.col("vertex"))
+    ends = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u is not null and v is not null")
+    ends = checkpoint_once(ends.distinct())
+    vertices = ends.select(F.col("u").alias("vertex")).union(ends.select("v")).distinct()
+    # An edge runs from its larger end u to its smaller end v.
+    links = ends.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    last = None
     while True:
-        for _ in range(block - 1):
-            labels = step(labels)
-        last = _materialise(step(labels).join(labels.withColumnRenamed("component", "_old"), "vertex"))
-        changed = last.where(F.col("component") != F.col("_old")).count()
-        labels = last.select("vertex", "component")
-        if changed == 0:
-            return labels
+        both = links.union(links.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        links = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = links.groupBy("u").agg(F.min("v").alias("m"))
+        links = checkpoint_once(links.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                                .union(least).distinct())
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == last:
+            return vertices.join(links, vertices["vertex"] == links["u"], "left") \
+                .select("vertex", F.coalesce("v", "vertex").alias("component"))
+        last = state
