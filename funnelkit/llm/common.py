@@ -1,10 +1,14 @@
-"""Helpers shared by the corpus operators: word memos, model files and written tables."""
+"""Helpers shared by the corpus operators: distinct words of a batch, memos and written tables."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit.config import storage_root
@@ -33,16 +37,29 @@ class Memo(dict):
             self.clear()
 
 
-def slices(texts: list, most_chars: int = 4_000_000):
-    """Cut a batch into runs of texts of about ``most_chars`` characters, to bound a task's memory."""
-    start = held = 0
-    for i, text in enumerate(texts):
-        held += len(text or "")
-        if held >= most_chars:
-            yield texts[start:i + 1]
-            start, held = i + 1, 0
-    if start < len(texts):
-        yield texts[start:]
+class BatchWords(NamedTuple):
+    """The texts of a batch as numbered words, so that work on a word is done once."""
+
+    words: list[str]  # distinct
+    codes: np.ndarray  # every word of all texts in order, as its place in ``words``
+    ends: np.ndarray  # text i has codes[ends[i]:ends[i + 1]]
+
+
+def batch_words(lists: pa.ListArray) -> BatchWords:
+    coded = lists.flatten().dictionary_encode()
+    return BatchWords(coded.dictionary.to_pylist(), coded.indices.to_numpy(), lists.offsets.to_numpy())
+
+
+def lower_words(texts: pa.Array) -> BatchWords:
+    """Lower-case words between white space; a null text is an empty one. Empty words may occur."""
+    return batch_words(pc.utf8_split_whitespace(pc.utf8_lower(texts.fill_null(""))))
+
+
+def joined_by_text(values: list[bytes], codes: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """The value of each word of a text, joined, for each text."""
+    every = pa.array(values, pa.binary()).take(pa.array(codes))
+    offsets = np.frombuffer(every.buffers()[1], np.int32, len(every) + 1)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets[ends].tobytes()), every.buffers()[2]])
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

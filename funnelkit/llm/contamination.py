@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.llm.common import Memo, slices
+from funnelkit.llm.common import lower_words
 
 SEED_WORDS = 3
 #: A seed may turn up by chance at most once in so many words.
@@ -40,17 +40,14 @@ def bare(word: str) -> str:
     return word if word.isalnum() else EDGES.sub("", word)
 
 
-class WordCodes:
-    """Numbers for the words of the benchmark; any other word is :data:`OTHER`, bare punctuation is left out."""
-
-    def __init__(self, words: list[str]):
-        number = {w: i for i, w in enumerate(words)} | {"": SKIP}
-        self.memo = Memo(lambda word: number.get(bare(word), OTHER))
-
-    def read(self, text: str | None) -> np.ndarray:
-        words = (text or "").lower().split()
-        codes = np.fromiter(map(self.memo.__getitem__, words), np.int64, len(words))
-        return codes[codes != SKIP]
+def word_codes(texts: pa.Array, number: dict[str, int]) -> list[np.ndarray]:
+    """Each text as the numbers of its words; :data:`OTHER` for unknown ones, bare punctuation left out."""
+    words, codes, ends = lower_words(texts)
+    known = np.array([number.get(w, OTHER) if w else SKIP for w in map(bare, words)], np.int64)[codes]
+    kept = known != SKIP
+    ends = np.concatenate([[0], np.cumsum(kept)])[ends].tolist()
+    known = known[kept]
+    return [known[a:b] for a, b in zip(ends, ends[1:])]
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> float:
@@ -69,7 +66,8 @@ class ItemFinder:
     """The benchmark's items by their rare seeds."""
 
     def __init__(self, ids: list, items: list[np.ndarray], words: list[str], counts: np.ndarray, total: int):
-        self.ids, self.items, self.words = ids, items, words
+        self.ids, self.items = ids, items
+        self.number = {w: i for i, w in enumerate(words)}
         self.base = len(words) + 1
         places = defaultdict(list)
         chance = np.maximum(counts, 1) / max(total, 1)
@@ -128,10 +126,10 @@ def item_finder(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     number = {w: i for i, w in enumerate(words)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, total = WordCodes(words), np.zeros(len(words) + 1, np.int64)
+        total = np.zeros(len(words) + 1, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                total += np.bincount(codes.read(text.as_py()) + 1, minlength=len(total))
+            for codes in word_codes(batch.column(0), number):
+                total += np.bincount(codes + 1, minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["code", "n"])
 
     counts = np.zeros(len(words) + 1, np.int64)
@@ -149,10 +147,9 @@ def find_items(text: Column, finder: ItemFinder) -> Column:
 
     @F.arrow_udf("array<struct<item_id: long, score: double>>")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codes = WordCodes(finder.words)
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64())]))
         for batch in batches:
-            yield pa.array([finder.find(codes.read(t)) for part in slices(batch.to_pylist()) for t in part], kind)
+            yield pa.array([finder.find(codes) for codes in word_codes(batch, finder.number)], kind)
 
     return found(text)
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.llm.common import slices
+from funnelkit.llm.common import BatchWords, lower_words
 
 SAMPLE_TEXTS, SAMPLE_WORDS = 400, 150
 BUCKETS = 1 << 18
@@ -151,42 +151,19 @@ class LanguageModel:
         return self
 
 
-class WordLabels:
-    """Labels texts inside a task; emissions are computed once per distinct word."""
-
-    def __init__(self, model: LanguageModel, limit: int = 800_000):
-        self.model, self.limit = model, limit
-        self._clear()
-
-    def _clear(self) -> None:
-        self.row: dict[str, int] = {}
-        self.table = np.zeros((0, len(self.model.languages)), np.float32)
-
-    def read(self, texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray]:
-        """For each text the row of each word, -1 for those without a letter; and the emissions by row."""
-        if len(self.row) >= self.limit:
-            self._clear()
-        split = [(t or "").lower().split() for t in texts]
-        new = list(set().union(*split).difference(self.row))
-        with_letters = [w for w in new if letters(w)]
-        self.row.update(dict.fromkeys(new, -1))
-        if with_letters:
-            self.row.update(zip(with_letters, range(len(self.table), len(self.table) + len(with_letters))))
-            parts = [self.model.emissions([letters(w) for w in with_letters[i:i + 20_000]])
-                     for i in range(0, len(with_letters), 20_000)]
-            self.table = np.concatenate([self.table, *parts])
-        return [np.fromiter(map(self.row.__getitem__, words), np.int64, len(words)) for words in split], self.table
-
-    def label(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Language probabilities at each word with a letter, text by text."""
-        rows, table = self.read(texts)
-        rows = [r[r >= 0] for r in rows]
-        sizes = np.array([len(r) for r in rows])
-        if not sizes.any():
-            return [np.zeros((0, table.shape[1]))] * len(rows)
-        found = marginals(table[np.concatenate(rows)], sizes[sizes > 0], self.model.change)
-        ends = np.cumsum(sizes)
-        return [found[e - n:e] for e, n in zip(ends.tolist(), sizes.tolist())]
+def label_words(model: LanguageModel, texts: pa.Array) -> tuple[BatchWords, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a batch; which of them have letters; how many of those each text has; their probabilities."""
+    found = lower_words(texts)
+    known = [letters(w) for w in found.words]
+    spoken = np.array([bool(w) for w in known])
+    table = np.zeros((len(known), len(model.languages)), np.float32)
+    for at in np.array_split(np.flatnonzero(spoken), spoken.sum() // 20_000 + 1):
+        if len(at):
+            table[at] = model.emissions([known[i] for i in at])
+    inside = spoken[found.codes]
+    sizes = np.diff(np.concatenate([[0], np.cumsum(inside)])[found.ends])
+    chances = marginals(table[found.codes[inside]], sizes[sizes > 0], model.change) if inside.any() else table[:0]
+    return found, inside, sizes, chances
 
 
 def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -211,13 +188,17 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        labels = WordLabels(model)
         for batch in batches:
-            means = [p.mean(axis=0, dtype=np.float64) if len(p) and model.languages else None
-                     for part in slices(batch.to_pylist(), 8_000_000) for p in (labels.label(part) if model.languages else part)]
-            yield pa.StructArray.from_arrays(
-                [pa.array([UNKNOWN if m is None else model.languages[m.argmax()] for m in means], pa.string()),
-                 pa.array([0.0 if m is None else min(1.0, float(m.max())) for m in means], pa.float64())], ["lang", "score"])
+            best, score = np.full(len(batch), -1), np.zeros(len(batch))
+            if model.languages and len(batch):
+                _, _, sizes, chances = label_words(model, batch)
+                some = sizes > 0
+                if some.any():
+                    sums = np.add.reduceat(chances, (np.cumsum(sizes) - sizes)[some], axis=0, dtype=np.float64)
+                    means = sums / sizes[some, None]
+                    best[some], score[some] = means.argmax(axis=1), np.minimum(means.max(axis=1), 1.0)
+            yield pa.StructArray.from_arrays([pa.array([*model.languages, UNKNOWN], pa.string()).take(pa.array(best % (len(model.languages) + 1))),
+                                              pa.array(score)], ["lang", "score"])
 
     return predicted(text).alias("predicted")
 
@@ -227,14 +208,12 @@ def word_languages(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("array<string>")
     def labelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        labels = WordLabels(model)
         for batch in batches:
-            out = []
-            for part in slices(batch.to_pylist()):
-                for rows, found in zip(labels.read(part)[0], labels.label(part)):
-                    best = iter(found.argmax(axis=1).tolist() if len(found) else [])
-                    out.append([model.languages[next(best)] if r >= 0 else None for r in rows])
-            yield pa.array(out, pa.list_(pa.string()))
+            found, inside, _, chances = label_words(model, batch)
+            best = np.full(len(inside), -1)
+            best[inside] = chances.argmax(axis=1)
+            names = pa.array([*model.languages, None], pa.string()).take(pa.array(best % (len(model.languages) + 1)))
+            yield pa.ListArray.from_arrays(pa.array(found.ends), names)
 
     return labelled(text)
 

@@ -6,12 +6,14 @@ equals; the best is merged, which adds the pairs that it now forms with its
 neighbours, until none is left. Characters outside the vocabulary become
 their UTF-8 bytes.
 
-No piece continues over the start of a word, so words are merged apart and
-remembered. Each batch compares its new words with the sentencepiece library.
+No piece continues over the start of a word, so words are merged apart, each
+distinct word of a batch once. The result is compared with the sentencepiece
+library's before it is used.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,10 +21,11 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelkit.llm.common import Memo, slices
+from funnelkit.llm.common import batch_words, joined_by_text
 
 SPACE = "▁"  # stands for a space inside pieces
 
@@ -43,11 +46,34 @@ class MergeEncoder:
         if not all(map(lib.is_byte, self.bytes)) or any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids) \
                 or lib.encode("a  b ") != [i for w in ("a", " b", "") for i in self.merge(w)]:
             raise ValueError("the model must have byte fallback, pieces within words, and keep all spaces")
-        self.words = Memo(lambda word: np.array(self.merge(word), "<i4").tobytes())
 
     def merge(self, word: str) -> list[int]:
         """Ids of a space followed by ``word``."""
-        symbols = list((" " + word).replace(" ", SPACE))
+        symbols = list(SPACE + word.replace(" ", SPACE))
+        (self._merge_few if len(symbols) <= 64 else self._merge_many)(symbols)
+        ids, out = self.ids, []
+        for s in symbols:
+            if s in ids:
+                out.append(ids[s])
+            elif s:
+                out.extend(self.bytes[b] for b in s.encode())
+        return out
+
+    def _merge_few(self, symbols: list[str]) -> None:
+        """The agenda as a list with an entry for each pair in place; quickest for ordinary words."""
+        order, never = self.order.get, math.inf
+        agenda = [order(a + b, never) for a, b in zip(symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) != never:
+            i = agenda.index(best)
+            del agenda[i]
+            pair = symbols[i] = symbols[i] + symbols.pop(i + 1)
+            if i < len(agenda):
+                agenda[i] = order(pair + symbols[i + 1], never)
+            if i:
+                agenda[i - 1] = order(symbols[i - 1] + pair, never)
+
+    def _merge_many(self, symbols: list[str]) -> None:
+        """The agenda as a heap, for long runs without a space; merged symbols leave an empty one behind."""
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
         order = self.order
@@ -66,32 +92,31 @@ class MergeEncoder:
                     heappush(agenda, (order[wider], i, wider))
             if (h := before[i]) >= 0 and (wider := symbols[h] + pair) in order:
                 heappush(agenda, (order[wider], h, wider))
-        out = []
-        for s in filter(None, symbols):
-            if s in self.ids:
-                out.append(self.ids[s])
-            else:
-                out.extend(self.bytes[b] for b in s.encode())
-        return out
 
-    def learn(self, words: list[str]) -> None:
-        """Merge new words and hold the result against the library's."""
+    def checked(self, words: list[str]) -> list[bytes]:
+        """Merged ids of each word after a space, held against the library's."""
+        out = []
         for word, theirs in zip(words, self.library.encode(words, num_threads=1)):
             own = self.merge(word)
             if own != theirs and word:  # the library gives an empty text no ids, a last space has one
                 raise ValueError(f"merging {word!r} gave {own}, the sentencepiece library {theirs}")
-            self.words[word] = np.array(own, "<i4").tobytes()
+            out.append(np.array(own, "<i4").tobytes())
+        return out
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """Ids of each text as little-endian 32-bit integers; none for a null or empty text."""
-        self.words.trim()
-        split = []
-        for text in texts:
-            text = (text or "").replace(SPACE, " ")
-            split.append([] if not text else self.spaced.findall(" " + text) if "  " in text or text[0] == " "
-                         else text.split(" "))
-        self.learn(list(set().union(*split).difference(self.words)))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        texts = pc.replace_substring(texts.fill_null(""), SPACE, " ")
+        words, codes, ends = batch_words(pc.split_pattern(texts, " "))
+        codes, values = codes.copy(), self.checked(words)
+        apart = pc.or_(pc.match_substring_regex(texts, "^ |  "), pc.equal(texts, ""))  # spaces in a row belong together
+        for i in np.flatnonzero(apart.to_numpy(zero_copy_only=False)):
+            text = texts[i].as_py()
+            codes[ends[i]:ends[i + 1]] = len(values)
+            values.append(b"")
+            if text:
+                codes[ends[i]] = len(values)
+                values.append(b"".join(self.checked(self.spaced.findall(" " + text))))
+        return joined_by_text(values, codes, ends)
 
 
 @lru_cache(maxsize=1)
@@ -104,11 +129,11 @@ def encode_pieces(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = merge_encoder(model)
         for batch in batches:
-            found = [x for part in slices(batch.to_pylist()) for x in encoder.encode(part)]
-            ends = np.cumsum([0] + [len(x) // 4 for x in found])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+            found = merge_encoder(model).encode(batch)
+            _, offsets, data = found.buffers()
+            ends = np.frombuffer(offsets, np.int32, len(found) + 1) // 4
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, data]))
 
     return encoded(text)
 

@@ -25,10 +25,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm.common import Memo, new_folder, remove, slices, write_and_reread
+from funnelkit.llm.common import batch_words, joined_by_text, new_folder, remove, write_and_reread
 
 MAX_BITS = 16
 CHECKPOINT_EVERY = 512
@@ -37,15 +38,15 @@ CHECKPOINT_EVERY = 512
 # --- Tokenizing -------------------------------------------------------------
 
 class TextEncoder:
-    """Ids of whole texts, as the tokenizers library gives them, with its work done once per distinct word.
+    """Ids of whole texts, as the tokenizers library gives them, with its work done once per distinct word of a batch.
 
     A byte-level tokenizer splits a text by a pattern before it merges bytes.
     That pattern always splits before a space unless white space stands on
-    both sides of it, so such a text is encoded word by word from a memo. Any
-    other text, and any other kind of tokenizer, goes to the library whole.
+    both sides of it, so texts without such spaces are encoded word by word.
+    Any other text, and any other kind of tokenizer, goes to the library whole.
     """
 
-    inner_space = re.compile(r"\s \s")
+    blank = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]"
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -56,34 +57,54 @@ class TextEncoder:
                         and not pre.get("add_prefix_space") and not spec.get("normalizer")
                         and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in spec["added_tokens"]))
         vocab = self.tokenizer.get_vocab()
+        self.dtype = np.dtype("<u2" if max(vocab.values()) < 1 << 16 else "<u4")
         self.opens_word = np.zeros(max(vocab.values()) + 1, bool)
         self.opens_word[[i for token, i in vocab.items() if token.startswith("Ġ")]] = True
-        self.dtype = np.dtype("<u2" if len(self.opens_word) <= 1 << 16 else "<u4")
-        self.first = Memo(lambda word: self.whole(word), 100_000)
-        self.later = Memo(lambda word: self.whole(" " + word))
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def learn(self, words: list[str]) -> None:
-        """Encode new words many at a time: each starts with a space, so its ids start with a word-opening id."""
-        runs = [words[i:i + 500] for i in range(0, len(words), 500)]
-        for run, found in zip(runs, self.tokenizer.encode_batch_fast([" " + " ".join(r) for r in runs],
+    def after_space(self, words: list[str]) -> list[bytes]:
+        """Ids of a space and each word. Plain words go straight to the model, in its letters; others in long runs."""
+        out: list[bytes | None] = [None] * len(words)
+        model = self.tokenizer.model
+        plain = [i for i, w in enumerate(words) if w.isalpha() and w.isascii()]
+        ids, ends = [], [0]
+        for i in plain:
+            ids += [token.id for token in model.tokenize("Ġ" + words[i])]
+            ends.append(len(ids))
+        self._cut(np.array(ids, self.dtype), ends, plain, out)
+        rest = [i for i, w in enumerate(words) if out[i] is None and w and not w[-1].isspace()]
+        runs = [rest[i:i + 500] for i in range(0, len(rest), 500)]
+        for run, found in zip(runs, self.tokenizer.encode_batch_fast([" " + " ".join(words[i] for i in r) for r in runs],
                                                                      add_special_tokens=False)):
             ids = np.array(found.ids, self.dtype)
-            cuts = [*(np.flatnonzero(self.opens_word[ids]) * self.dtype.itemsize).tolist(), ids.nbytes]
-            if len(cuts) == len(run) + 1:
-                data = ids.tobytes()
-                self.later.update(zip(run, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        self.later.trim()
-        split = [t.split(" ") if t and self.by_word and not self.inner_space.search(t) else None for t in texts]
-        new = set().union(*filter(None, split)).difference(self.later)
-        self.learn([w for w in new if w and not w[-1].isspace()])
-        return [self.whole(t or "") if words is None
-                else self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:]))
-                for t, words in zip(texts, split)]
+            starts = np.flatnonzero(self.opens_word[ids]).tolist()  # only the ids after a space hold one
+            if len(starts) == len(run):
+                self._cut(ids, [*starts, len(ids)], run, out)
+        return [self.whole(" " + w) if x is None else x for w, x in zip(words, out)]
+
+    def _cut(self, ids: np.ndarray, ends: list[int], places: list[int], out: list) -> None:
+        data, size = ids.tobytes(), self.dtype.itemsize
+        for place, a, b in zip(places, ends, ends[1:]):
+            out[place] = data[a * size:b * size]
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.BinaryArray:
+        """Ids of each text and ``end_id``; a null text is an empty one."""
+        texts, end = texts.fill_null(""), self.dtype.type(end_id).tobytes()
+        if not self.by_word:
+            return pa.array([self.whole(t) + end for t in texts.to_pylist()], pa.binary())
+        # One more word at the end of each text makes room for the end id.
+        words, codes, ends = batch_words(pc.split_pattern(pc.binary_join_element_wise(texts, "", " "), " "))
+        codes, first = codes.copy(), ends[:-1]
+        opening = [self.whole(words[c]) for c in codes[first]]
+        codes[ends[1:] - 1] = len(words)
+        codes[first] = len(words) + 1 + np.arange(len(first))
+        values = [*self.after_space(words), end, *opening]
+        for i in np.flatnonzero(pc.match_substring_regex(texts, f"{self.blank} {self.blank}").to_numpy(zero_copy_only=False)):
+            values[len(words) + 1 + i] = self.whole(texts[i].as_py())
+            codes[first[i] + 1:ends[i + 1] - 1] = len(values)
+        return joined_by_text([*values, b""], codes, ends)
 
 
 @lru_cache(maxsize=1)
@@ -97,11 +118,8 @@ def token_ids(text: Column, tokenizer_json: str, end_id: int) -> Column:
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = text_encoder(tokenizer_json)
-        end = encoder.dtype.type(end_id).tobytes()
         for batch in batches:
-            found = [x + end for part in slices(batch.to_pylist()) for x in encoder.encode(part)]
-            yield pa.array(found, pa.binary())
+            yield text_encoder(tokenizer_json).encode(batch, end_id)
 
     return ids(text)
 

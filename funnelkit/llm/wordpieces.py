@@ -17,11 +17,13 @@ from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelkit.llm.common import Memo, slices
+from funnelkit.llm.common import batch_words
 
 #: Runs of letters and digits are words; each other visible character is a word of its own.
 WORD = re.compile(r"\w+|[^\w\s]")
@@ -95,9 +97,8 @@ def pieces_of_model(model: bytes) -> tuple[frozenset[str], frozenset[str]]:
 
 
 @lru_cache(maxsize=1)
-def _counts(first: frozenset[str], later: frozenset[str]) -> Memo:
-    match = LongestMatch(first, later)
-    return Memo(lambda text: sum(map(match.count, WORD.findall(text))))
+def _longest_match(first: frozenset[str], later: frozenset[str]) -> LongestMatch:
+    return LongestMatch(first, later)
 
 
 def count_word_pieces(text: Column, first: frozenset[str], later: frozenset[str]) -> Column:
@@ -105,9 +106,10 @@ def count_word_pieces(text: Column, first: frozenset[str], later: frozenset[str]
 
     @F.arrow_udf("long")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counts = _counts(first, later)
+        match = _longest_match(first, later)
         for batch in batches:
-            yield pa.array([sum(map(counts.__getitem__, (t or "").split())) for part in slices(batch.to_pylist())
-                            for t in part], pa.int64())
+            words, codes, ends = batch_words(pc.utf8_split_whitespace(batch.fill_null("")))
+            counts = np.array([sum(map(match.count, WORD.findall(w))) for w in words], np.int64)
+            yield pa.array(np.add.reduceat(counts[codes], ends[:-1]))  # every text has a word, if an empty one
 
     return counted(text)
