@@ -33,6 +33,8 @@ from funnelkit.llm.common import batch_words, joined_by_text, new_folder, remove
 
 MAX_BITS = 16
 CHECKPOINT_EVERY = 512
+#: Texts whose words are looked up together.
+BATCH = 5000
 
 
 # --- Tokenizing -------------------------------------------------------------
@@ -60,19 +62,29 @@ class TextEncoder:
         self.dtype = np.dtype("<u2" if max(vocab.values()) < 1 << 16 else "<u4")
         self.opens_word = np.zeros(max(vocab.values()) + 1, bool)
         self.opens_word[[i for token, i in vocab.items() if token.startswith("Ġ")]] = True
+        # Byte-level vocabularies write each byte as a character: itself if visible, else one from 256 on.
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self.letters = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(visible)))}
+        self.marks = {c: self.tokenizer.encode(c, add_special_tokens=False).ids for c in ".,;:!?"} | {"": []}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def after_space(self, words: list[str]) -> list[bytes]:
-        """Ids of a space and each word. Plain words go straight to the model, in its letters; others in long runs."""
+        """Ids of a space and each word. Plain words, and a mark after them, go straight to the model; others in long runs."""
         out: list[bytes | None] = [None] * len(words)
-        model = self.tokenizer.model
-        plain = [i for i, w in enumerate(words) if w.isalpha() and w.isascii()]
-        ids, ends = [], [0]
-        for i in plain:
-            ids += [token.id for token in model.tokenize("Ġ" + words[i])]
-            ends.append(len(ids))
+        model, marks = self.tokenizer.model, self.marks
+        plain, ids, ends = [], [], [0]
+        for i, word in enumerate(words):
+            mark = word[-1:] if word[-1:] in marks else ""
+            if mark:
+                word = word[:-1]
+            if word.isalpha():
+                if not word.isascii():
+                    word = word.encode().decode("latin-1").translate(self.letters)
+                ids += [token.id for token in model.tokenize("Ġ" + word)] + marks[mark]
+                plain.append(i)
+                ends.append(len(ids))
         self._cut(np.array(ids, self.dtype), ends, plain, out)
         rest = [i for i, w in enumerate(words) if out[i] is None and w and not w[-1].isspace()]
         runs = [rest[i:i + 500] for i in range(0, len(rest), 500)]
@@ -91,6 +103,8 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.BinaryArray:
         """Ids of each text and ``end_id``; a null text is an empty one."""
+        if len(texts) > BATCH:  # bounds the memory of a task
+            return pa.concat_arrays([self.encode(texts[i:i + BATCH], end_id) for i in range(0, len(texts), BATCH)])
         texts, end = texts.fill_null(""), self.dtype.type(end_id).tobytes()
         if not self.by_word:
             return pa.array([self.whole(t) + end for t in texts.to_pylist()], pa.binary())
@@ -252,17 +266,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = np.unique(raw.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.25 / parts))
 
-    @F.arrow_udf("int")
     def id_range(doc_id: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(cuts, doc_id.fill_null(-2**63).to_numpy(zero_copy_only=False), side="right"), pa.int32())
 
-    ranged = raw.withColumn("part", id_range("doc_id"))
-    totals = dict(ranged.groupBy("part").agg(F.sum(F.octet_length("ids") / dtype.itemsize).cast("long")).collect())
+    totals = dict(raw.groupBy(F.arrow_udf(id_range, "int")("doc_id")).agg(F.sum(F.octet_length("ids") / dtype.itemsize).cast("long")).collect())
     before = np.cumsum([0] + [totals.get(p, 0) for p in range(parts)])
 
-    @F.arrow_udf("struct<n_tokens: long, payload: binary, checkpoints: binary>")
-    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+    @F.arrow_udf("struct<part: int, n_tokens: long, payload: binary, checkpoints: binary>")
+    def coded(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for doc_id, batch in batches:
             sizes = np.array([len(x) // dtype.itemsize for x in batch.to_pylist()])
             runs = np.flatnonzero(np.diff(np.cumsum(sizes) // 200_000, prepend=-1)).tolist()  # small arrays stay in cache
             payloads, marks = [], []
@@ -270,8 +282,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
                 found = book.encode(*_joined(batch[a:b], dtype))
                 payloads += found[0]
                 marks += found[1]
-            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(payloads, pa.binary()),
-                                              pa.array(marks, pa.binary())], ["n_tokens", "payload", "checkpoints"])
+            yield pa.StructArray.from_arrays(
+                [id_range(doc_id), pa.array(sizes, pa.int64()), pa.array(payloads, pa.binary()), pa.array(marks, pa.binary())],
+                ["part", "n_tokens", "payload", "checkpoints"])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows arrive in order of part and document; replace the part by the count of ids before the row."""
@@ -283,7 +296,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
                 seen[part] += n
             yield batch.set_column(batch.schema.get_field_index("part"), "start", pa.array(start, pa.int64()))
 
-    (ranged.select("part", "doc_id", coded("ids").alias("c")).select("part", "doc_id", "c.*")
+    (raw.select("doc_id", coded("doc_id", "ids").alias("c")).select("c.part", "doc_id", "c.n_tokens", "c.payload", "c.checkpoints")
      .repartitionById(parts, "part").sortWithinPartitions("part", "doc_id", "n_tokens", "payload")
      .mapInArrow(number, "start long, doc_id long, n_tokens long, payload binary, checkpoints binary")
      .write.option("compression", "uncompressed").parquet(f"{path}/tokens"))
