@@ -146,5 +146,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3,
     joined = connected_components(link_fingerprints(marked.select("fp").distinct(), max_bits))
     firsts = joined.join(prints, F.col("vertex") == F.col("fp")).groupBy("component").agg(F.min("first_id").alias("joint_id"))
     joint = joined.join(firsts, "component").select(F.col("vertex").alias("fp"), "joint_id")
-    ids = prints.join(joint, "fp", "left").select("fp", F.coalesce("joint_id", "first_id").alias("component_id"))
+    # Stored, so that the join below meets two plain tables and Spark can split a fingerprint that very many documents share.
+    ids = checkpoint_once(prints.join(joint, "fp", "left").select("fp", F.coalesce("joint_id", "first_id").alias("component_id")))
     return marked.join(ids, "fp").select("doc_id", "fp", "component_id")
