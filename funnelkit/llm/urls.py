@@ -106,11 +106,13 @@ def filter_urls(pages: DataFrame, block: Sequence[str], allow: Sequence[str], id
     counts, _ = write_and_reread(counts, "word-counts")
     words = host_names.join(segment_names(names, counts), "name").groupBy("host") \
         .agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("at", "words"))), lambda x: x["words"])).alias("host_words"))
+    words, _ = write_and_reread(words, "host-words")  # a plain table lets Spark split the join for a very common host
 
     # Numbers in paths are page numbers; only that there is one says something.
     path_words = F.filter(F.split(F.regexp_replace(F.lower("path"), r"\d+", "0"), r"[^\p{L}0]+"), lambda w: w != "")
     judged = urls.join(words, "host", "left").withColumn("host_words", F.coalesce("host_words", F.array().cast("array<string>"))) \
         .withColumn("words", F.concat("host_words", path_words))
+    judged, _ = write_and_reread(judged, "url-words")
     unwanted = F.arrays_overlap("host_words", F.array(*map(F.lit, UNWANTED)))
     seen = judged.groupBy("host_words", path_words.alias("path_words")).agg(F.count("*").alias("n")) \
         .select(unwanted.alias("bad"), "n", F.explode(F.concat("host_words", "path_words")).alias("word")) \
