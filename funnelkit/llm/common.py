@@ -37,6 +37,11 @@ class Memo(dict):
             self.clear()
 
 
+def in_runs(texts: pa.Array, work: Callable[[pa.Array], pa.Array], most: int = 4000) -> pa.Array:
+    """``work`` done on at most ``most`` texts at a time, which bounds the memory of a task."""
+    return pa.concat_arrays([work(texts[i:i + most]) for i in range(0, max(1, len(texts)), most)])
+
+
 class BatchWords(NamedTuple):
     """The texts of a batch as numbered words, so that work on a word is done once."""
 

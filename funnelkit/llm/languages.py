@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.llm.common import BatchWords, lower_words
+from funnelkit.llm.common import BatchWords, in_runs, lower_words
 
 SAMPLE_TEXTS, SAMPLE_WORDS = 400, 150
 BUCKETS = 1 << 18
@@ -166,6 +166,20 @@ def label_words(model: LanguageModel, texts: pa.Array) -> tuple[BatchWords, np.n
     return found, inside, sizes, chances
 
 
+def text_languages(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
+    """The likeliest language of each text and its mean probability."""
+    best, score = np.full(len(texts), -1), np.zeros(len(texts))
+    if model.languages and len(texts):
+        _, _, sizes, chances = label_words(model, texts)
+        some = sizes > 0
+        if some.any():
+            sums = np.add.reduceat(chances, (np.cumsum(sizes) - sizes)[some], axis=0, dtype=np.float64)
+            means = sums / sizes[some, None]
+            best[some], score[some] = means.argmax(axis=1), np.minimum(means.max(axis=1), 1.0)
+    names = pa.array([*model.languages, UNKNOWN], pa.string())
+    return pa.StructArray.from_arrays([names.take(pa.array(best % len(names))), pa.array(score)], ["lang", "score"])
+
+
 def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit a model on the rows with a text and a language; ids only choose the sample."""
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
@@ -189,16 +203,7 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<lang: string, score: double>")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            best, score = np.full(len(batch), -1), np.zeros(len(batch))
-            if model.languages and len(batch):
-                _, _, sizes, chances = label_words(model, batch)
-                some = sizes > 0
-                if some.any():
-                    sums = np.add.reduceat(chances, (np.cumsum(sizes) - sizes)[some], axis=0, dtype=np.float64)
-                    means = sums / sizes[some, None]
-                    best[some], score[some] = means.argmax(axis=1), np.minimum(means.max(axis=1), 1.0)
-            yield pa.StructArray.from_arrays([pa.array([*model.languages, UNKNOWN], pa.string()).take(pa.array(best % (len(model.languages) + 1))),
-                                              pa.array(score)], ["lang", "score"])
+            yield in_runs(batch, lambda texts: text_languages(model, texts))
 
     return predicted(text).alias("predicted")
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -96,11 +97,13 @@ class MergeEncoder:
     def checked(self, words: list[str]) -> list[bytes]:
         """Merged ids of each word after a space, held against the library's."""
         out = []
-        for word, theirs in zip(words, self.library.encode(words, num_threads=1)):
-            own = self.merge(word)
-            if own != theirs and word:  # the library gives an empty text no ids, a last space has one
-                raise ValueError(f"merging {word!r} gave {own}, the sentencepiece library {theirs}")
-            out.append(np.array(own, "<i4").tobytes())
+        for i in range(0, len(words), 20_000):
+            run = words[i:i + 20_000]
+            for word, theirs in zip(run, self.library.encode(run, num_threads=1)):
+                own = self.merge(word)
+                if own != theirs and word:  # the library gives an empty text no ids, a last space has one
+                    raise ValueError(f"merging {word!r} gave {own}, the sentencepiece library {theirs}")
+                out.append(struct.pack(f"<{len(own)}i", *own))
         return out
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:

@@ -29,12 +29,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm.common import batch_words, joined_by_text, new_folder, remove, write_and_reread
+from funnelkit.llm.common import batch_words, in_runs, joined_by_text, new_folder, remove, write_and_reread
 
 MAX_BITS = 16
 CHECKPOINT_EVERY = 512
-#: Texts whose words are looked up together.
-BATCH = 5000
 
 
 # --- Tokenizing -------------------------------------------------------------
@@ -103,8 +101,6 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.BinaryArray:
         """Ids of each text and ``end_id``; a null text is an empty one."""
-        if len(texts) > BATCH:  # bounds the memory of a task
-            return pa.concat_arrays([self.encode(texts[i:i + BATCH], end_id) for i in range(0, len(texts), BATCH)])
         texts, end = texts.fill_null(""), self.dtype.type(end_id).tobytes()
         if not self.by_word:
             return pa.array([self.whole(t) + end for t in texts.to_pylist()], pa.binary())
@@ -133,7 +129,7 @@ def token_ids(text: Column, tokenizer_json: str, end_id: int) -> Column:
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield text_encoder(tokenizer_json).encode(batch, end_id)
+            yield in_runs(batch, lambda texts: text_encoder(tokenizer_json).encode(texts, end_id), 5000)
 
     return ids(text)
 
