@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from funnelkit.llm.common import write_and_reread
 from funnelkit.llm.contamination import find_items, item_finder
 from funnelkit.llm.languages import UNKNOWN, predict_language, train_language_model
-from funnelkit.llm.pieces import decode_pieces, encode_pieces
+from funnelkit.llm.pieces import encode_and_decode
 from funnelkit.llm.pseudonyms import pseudonymize
 from funnelkit.llm.queries import documents, pseudonym_key, vocabulary
 from funnelkit.llm.simhash import near_duplicates
@@ -45,9 +45,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Add the sentence pieces of each text; the text becomes what they decode to."""
-    model = vocabulary("piece_bpe_32k.model")
-    return docs.withColumn("piece_ids", encode_pieces(F.col("text"), model)) \
-        .withColumn("text", decode_pieces(F.col("piece_ids"), model))
+    pieces = encode_and_decode(F.col("text"), vocabulary("piece_bpe_32k.model"))
+    return docs.withColumn("text", pieces).withColumns({"piece_ids": F.col("text.ids"), "text": F.col("text.text")})
 
 
 STAGES = [

@@ -38,8 +38,15 @@ class Memo(dict):
 
 
 def in_runs(texts: pa.Array, work: Callable[[pa.Array], pa.Array], most: int = 4000) -> pa.Array:
-    """``work`` done on at most ``most`` texts at a time, which bounds the memory of a task."""
-    return pa.concat_arrays([work(texts[i:i + most]) for i in range(0, max(1, len(texts)), most)])
+    """``work`` done on at most ``most`` texts at a time, which bounds the memory of a task.
+
+    What a run has freed goes back to the system: Spark keeps the process for later tasks.
+    """
+    done = []
+    for i in range(0, max(1, len(texts)), most):
+        done.append(work(texts[i:i + most]))
+        pa.default_memory_pool().release_unused()
+    return pa.concat_arrays(done)
 
 
 class BatchWords(NamedTuple):

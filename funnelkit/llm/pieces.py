@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelkit.llm.common import batch_words, joined_by_text
+from funnelkit.llm.common import batch_words, in_runs, joined_by_text
 
 SPACE = "▁"  # stands for a space inside pieces
 
@@ -127,16 +127,26 @@ def merge_encoder(model: bytes) -> MergeEncoder:
     return MergeEncoder(model)
 
 
+def _id_lists(model: bytes, texts: pa.Array) -> pa.ListArray:
+    found = merge_encoder(model).encode(texts)
+    _, offsets, data = found.buffers()
+    ends = np.frombuffer(offsets, np.int32, len(found) + 1) // 4
+    return pa.ListArray.from_arrays(pa.array(ends), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, data]))
+
+
+def _texts(model: bytes, ids: pa.ListArray) -> pa.StringArray:
+    library = merge_encoder(model).library
+    ends, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
+    return pa.array([library.decode(flat[a:b].tolist()) if b > a else "" for a, b in zip(ends, ends[1:])], pa.string())
+
+
 def encode_pieces(text: Column, model: bytes) -> Column:
     """Piece ids of each whole text, without begin or end ids; an empty array for a null or empty text."""
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = merge_encoder(model).encode(batch)
-            _, offsets, data = found.buffers()
-            ends = np.frombuffer(offsets, np.int32, len(found) + 1) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, data]))
+            yield in_runs(batch, lambda texts: _id_lists(model, texts))
 
     return encoded(text)
 
@@ -146,8 +156,22 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        library = merge_encoder(model).library
         for batch in batches:
-            yield pa.array([library.decode(x.as_py()) if x.is_valid and len(x) else "" for x in batch], pa.string())
+            yield _texts(model, batch)
 
     return decoded(ids)
+
+
+def encode_and_decode(text: Column, model: bytes) -> Column:
+    """``ids`` as :func:`encode_pieces` gives them and the ``text`` that they decode to, in one pass."""
+
+    def both(texts: pa.Array) -> pa.StructArray:
+        ids = _id_lists(model, texts)
+        return pa.StructArray.from_arrays([ids, _texts(model, ids)], ["ids", "text"])
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def done(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield in_runs(batch, both)
+
+    return done(text)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from funnelkit.llm.cleaning import judge_documents
 from funnelkit.llm.contamination import contaminated
 from funnelkit.llm.languages import document_languages
-from funnelkit.llm.pieces import decode_pieces, encode_pieces
+from funnelkit.llm.pieces import encode_and_decode
 from funnelkit.llm.pseudonyms import pseudonymize
 from funnelkit.llm.shards import shard_documents
 from funnelkit.llm.simhash import near_duplicates
@@ -64,12 +64,11 @@ def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Sentence pieces of each document and the text decoded from them, as counts and digests."""
-    model = vocabulary("piece_bpe_32k.model")
-    ids = documents(spark, root).select("doc_id", encode_pieces(F.col("text"), model).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces(F.col("ids"), model), 256).alias("decoded_sha256"))
+    pieces = encode_and_decode(F.col("text"), vocabulary("piece_bpe_32k.model"))
+    return documents(spark, root).select("doc_id", pieces.alias("pieces")).select(
+        "doc_id", F.size("pieces.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("pieces.text", 256).alias("decoded_sha256"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
