@@ -26,7 +26,7 @@ from funnelkit.llm.common import lower_words
 
 SEED_WORDS = 3
 #: A seed may turn up by chance at most once in so many words.
-RARE = 10_000_000
+RARE = 1_000_000
 MATCH, CHANGE, GAP = 2, -1, 1
 #: Score as a share of a perfect copy's. 0.7 is reached if four of five words are kept and the fifth is changed.
 LEAST_SCORE = 0.7

@@ -101,7 +101,10 @@ def filter_urls(pages: DataFrame, block: Sequence[str], allow: Sequence[str], id
 
     visible = F.regexp_replace(F.lower(F.col(html_col)), r"<(script|style)[^>]*>[^<]*|<[^>]*>", " ")
     spoken = pages.select(F.explode(F.split(visible, r"[^\p{L}]+")).alias("word"))
-    counts = spoken.union(names).where(F.length("word").between(2, LONGEST_WORD)) \
+    # Hyphens show the words of some hosts; a name without any may be several words itself.
+    hyphened = hosts.select(F.explode(F.filter(F.split("host", r"\."), lambda x: x.contains("-"))).alias("part")) \
+        .select(F.explode(F.split("part", "-")).alias("word"))
+    counts = spoken.union(hyphened).where(F.length("word").between(2, LONGEST_WORD)) \
         .groupBy("word").agg(F.count("*").alias("n"))
     counts, _ = write_and_reread(counts, "word-counts")
     words = host_names.join(segment_names(names, counts), "name").groupBy("host") \
