@@ -48,13 +48,16 @@ def storage_root(spark: SparkSession) -> str:
     """Shared folder for written tables and stream checkpoints.
 
     The cluster names it in ``spark.checkpoint.dir``; every executor and the
-    driver can reach it. When the setting is missing (a local test session),
-    a fresh folder is made once and registered as the context's checkpoint
-    folder, so later calls in the same application agree.
+    driver can reach it. A local session without the setting gets a fresh
+    folder, registered as the context's checkpoint folder so that later calls
+    agree. On a cluster a missing setting is an error: no other folder is
+    known to be shared.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = os.environ.get("TMPDIR", "/tmp")
         root = os.path.join(base, f"funnelkit-{uuid.uuid4().hex[:12]}")
         os.makedirs(root, exist_ok=True)

@@ -2,7 +2,8 @@
 
 Doubles are summed through an exact fixed-point image: every value becomes the
 integer ``d * 2**64`` held as ``decimal(38,0)``. Multiplying a double by a power
-of two is exact, so the image is built from two exact 32-bit halves; decimal
+of two is exact, so the image is built from the whole part and two exact 32-bit
+halves of the fraction; sums beyond about 5e18 raise an overflow error. Decimal
 sums of the images are exact, and the final rounding to cents is an integer
 division. This reproduces "sum the exact decimal value of each stored double,
 then round half up", which a plain ``cast(double as decimal)`` (shortest
@@ -38,11 +39,13 @@ def floor_div(x, y) -> Column:
 def fixed_point(value) -> Column:
     """Exact image ``value * 2**64`` as ``decimal(38,0)``; NULL stays NULL."""
     v = _c(value).cast("double")
-    a = v * F.lit(_TWO32)
+    whole = F.floor(v)
+    a = (v - whole) * F.lit(_TWO32)
     hi = F.floor(a)
     lo = F.floor((a - hi) * F.lit(_TWO32))
-    return (hi.cast("decimal(38,0)") * F.lit(4294967296).cast("decimal(38,0)")
-            + lo.cast("decimal(38,0)")).cast("decimal(38,0)")
+    # The fraction's 64 bits as one decimal; the whole part is shifted past them.
+    fraction = hi.cast("decimal(20,0)") * F.lit(4294967296).cast("decimal(10,0)") + lo.cast("decimal(20,0)")
+    return (whole.cast("decimal(19,0)") * F.lit(_TWO64).cast("decimal(20,0)") + fraction).cast("decimal(38,0)")
 
 
 def fixed_point_to_decimal(image_sum, places: int = 2, precision: int = 28) -> Column:

@@ -30,9 +30,6 @@ NAMED_CODES = PAID_CODES + ("C", "NS", "NC", "UC", "CS", "DP", "NF", "NR", "Z",
 # Collection status that is not a collection.
 NOT_A_COLLECTION = "NT0"
 
-# Largest dimension table broadcast to every task without further thought.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
@@ -43,17 +40,6 @@ def status_is(status, *names: str) -> Column:
     return F.coalesce(F.upper(_c(status)).isin(*names), F.lit(False))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned
-    unchanged and joins by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def property_prefix(propertycode="propertycode") -> Column:
     """First two characters of the property code (fewer if shorter, NULL if NULL)."""
     return F.substring(_c(propertycode), 1, 2)
@@ -66,8 +52,8 @@ def attach_family(reservations: DataFrame, chains: DataFrame, default: str = "??
     No match, or a chain without a parent, gives ``default``. Codes match
     exactly, so a lower-case prefix matches nothing.
     """
-    dim = bounded_broadcast(chains.select(F.col("code").alias("_code"), F.col("parent").alias("_parent"),
-                                          F.col("chain_name").alias("_chain_name")))
+    dim = chains.select(F.col("code").alias("_code"), F.col("parent").alias("_parent"),
+                        F.col("chain_name").alias("_chain_name"))
     joined = (reservations.withColumn("prefix", property_prefix())
               .join(dim, F.col("prefix") == F.col("_code"), "left"))
     return (joined.withColumn(family_col, F.coalesce(F.col("_parent"), F.lit(default)))

@@ -22,10 +22,11 @@ def _materialise(df: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, block: int = 20,
-             src: str = "src", dst: str = "dst", weight: str = "weight") -> DataFrame:
+             src: str = "src", dst: str = "dst", weight: str = "weight", lone: DataFrame | None = None) -> DataFrame:
     """PageRank over weighted directed edges; returns ``(node, rank)`` with ranks summing to 1.
 
-    Nodes are the edge endpoints. Teleport is uniform; a node without
+    Nodes are the edge endpoints and those of ``lone``, a column of nodes that
+    may have no edge. Teleport is uniform; a node without
     out-edges spreads its rank uniformly over all nodes.
 
     With uniform teleport and uniform spreading of dangling rank, the
@@ -38,8 +39,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, block:
     normalised to sum to 1 at the end.
     """
     storage_root(edges.sparkSession)  # make sure a checkpoint folder is registered
-    nodes = _materialise(edges.select(F.col(src).alias("node"))
-                         .union(edges.select(F.col(dst).alias("node"))).distinct())
+    nodes = edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node")))
+    nodes = _materialise((nodes.union(lone) if lone is not None else nodes).distinct())
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))

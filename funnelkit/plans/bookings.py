@@ -300,7 +300,7 @@ def booking_quality_report(spark: SparkSession, root: str) -> DataFrame:
     orders = tables.booking_orders(spark, root)
     addr = tables.order_addresses(spark, root)
     cols = tables.collections(spark, root)
-    chains = bk.bounded_broadcast(_chains(spark, root).select(F.col("code").alias("_code")))
+    chains = _chains(spark, root).select(F.col("code").alias("_code"))
     order_n = bk.order_multiplicity(orders)
     addr_ids = addr.select(F.col("orderidentity").alias("_a")).distinct()
     flagged = (res.join(chains, bk.property_prefix() == F.col("_code"), "left")

@@ -10,7 +10,6 @@ earlier is deleted. Each job returns a DataFrame over what it committed.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from funnelkit.sources.snapshots import VersionedTable
 
 def default_target(spark: SparkSession, job: str, source_root: str) -> str:
     """Target folder for ``job`` reading ``source_root``, inside the shared storage folder."""
-    tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/funnelkit/{job}/{tag}"
 
 
@@ -92,19 +91,19 @@ def ingest_web_events(spark: SparkSession, root: str, target: str | None = None,
     """Load event shards into a date-partitioned table, dropping exact repeats.
 
     Invalid rows go to a quarantine table with a reason. Shards are committed
-    in groups of ``dates_per_commit`` dates; shard dates already committed
-    are skipped, so a stopped run resumes and a rerun leaves the table as it
-    is. Returns load counts per shard date of the input.
+    in groups of ``dates_per_commit`` dates. A shard date is skipped while it
+    has as many rows as when it was last committed, so a stopped run resumes,
+    a rerun leaves the table as it is, and a shard that gained rows replaces
+    its earlier load. Returns load counts per shard date of the input.
     """
     base = target or default_target(spark, "web_events", root)
     table = VersionedTable(spark, f"{base}/events", "event_date")
     quarantine = VersionedTable(spark, f"{base}/quarantine", "event_date")
     counts_log = VersionedTable(spark, f"{base}/load_counts", "event_date")
     source = spark.read.schema(schemas.WEB_EVENTS).parquet(tables.table_path(root, "web_events"))
-    done = set()
-    for info in counts_log.infos():
-        done.update(info.get("dates", []))
-    todo = [d for d in _distinct_values(source, "event_date") if d not in done]
+    done = dict(counts_log.read(LOAD_COUNTS).select("event_date", "rows_read").collect()) if counts_log.exists() else {}
+    found = source.groupBy("event_date").count().collect()
+    todo = sorted(d for d, n in found if done.get(d) != n)
     for i in range(0, len(todo), dates_per_commit):
         batch = todo[i:i + dates_per_commit]
         rows = source.where(F.col("event_date").isin(batch)).withColumn("_reason", _invalid_reason())
@@ -218,11 +217,11 @@ def merge_session_facts(held: DataFrame, partials: DataFrame) -> DataFrame:
 
 
 def session_facts_incremental(spark: SparkSession, root: str, target: str | None = None,
-                              dates_per_step: int = 7) -> DataFrame:
-    """Maintain session facts as shards land, ``dates_per_step`` new shard dates per merge, in ascending order.
+                              dates_per_step: int = 1) -> DataFrame:
+    """Maintain session facts as shards land, one new shard date per merge, in ascending order.
 
-    A daily run finds one new date; a backfill merges a week of shards per
-    step instead of committing once per day.
+    A long backfill may take more dates at once with ``dates_per_step``; the
+    facts are the same.
 
     The fact table is partitioned by the session's start day (from its id),
     so merging a shard rewrites only the start days its sessions touch: a

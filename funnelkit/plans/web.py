@@ -282,9 +282,14 @@ def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
                  F.coalesce(_money(F.sum("purchase_image")), F.lit(0).cast("decimal(28,2)")).alias("revenue")))
 
 
-def _attributed_sessions(spark: SparkSession, root: str, lookback_s: int = DEFAULT_LOOKBACK_SECONDS) -> DataFrame:
-    """Session rollup with the prior-lookback attribution and its ``source_medium`` label."""
-    attributed = _attributed_prior(_rollup(spark, root), lookback_s)
+def _attributed_sessions(spark: SparkSession, root: str, *columns: str,
+                         lookback_s: int = DEFAULT_LOOKBACK_SECONDS) -> DataFrame:
+    """Sessions with ``columns`` of the rollup, the prior-lookback attribution and its ``source_medium`` label.
+
+    The attribution stores its input, so only what the caller reads is passed
+    on; the rollup then doesn't compute the rest.
+    """
+    attributed = _attributed_prior(_rollup(spark, root).select(*KEYS, "first_touch", "last_touch", *columns), lookback_s)
     return attributed.withColumn("source_medium", source_medium_label(F.col("attributed_touch")))
 
 
@@ -305,8 +310,8 @@ def attributed_revenue_daily(spark: SparkSession, root: str,
     Only sessions with a purchase take part, so the purchase rows are joined
     to that subset of sessions rather than to every session.
     """
-    sessions = (_attributed_sessions(spark, root, lookback_s).where(F.col("purchases") > 0)
-                .select(*KEYS, "session_date", "source_medium"))
+    sessions = (_attributed_sessions(spark, root, "session_date", "purchases", lookback_s=lookback_s)
+                .where(F.col("purchases") > 0).select(*KEYS, "session_date", "source_medium"))
     rows = _purchase_rows(spark, root).join(sessions, KEYS, "inner")
     return (rows.groupBy("session_date", "source_medium")
             .agg(F.count_distinct(*[F.col(k) for k in KEYS]).alias("sessions"),
@@ -318,7 +323,8 @@ def attributed_revenue_daily(spark: SparkSession, root: str,
 def conversion_by_page_type(spark: SparkSession, root: str, site: classify.SiteProfile = DEFAULT_SITE,
                             lookback_s: int = DEFAULT_LOOKBACK_SECONDS) -> DataFrame:
     """Sessions, converting sessions and conversion rate per landing page type and source."""
-    typed = _page_typed(_attributed_sessions(spark, root, lookback_s), site)
+    typed = _page_typed(_attributed_sessions(spark, root, "purchases", "counted_events", "first_hostname", "landing_url",
+                                             lookback_s=lookback_s), site)
     return (typed.groupBy("page_type", "source_medium")
             .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("purchases") > 0).alias("converting"))
             .withColumn("cvr", round_ratio("converting", "sessions", 1, 4).cast("decimal(10,4)")))
@@ -430,7 +436,9 @@ def landing_performance_report(spark: SparkSession, root: str, start: str | None
     ``revenue``, and sessions without a landing title are dropped after the
     attribution window so they still pass on their touch.
     """
-    r = _attributed_prior(_rollup(spark, root, start=start, end=end), lookback_s)
+    needed = ("first_touch", "last_touch", "session_date", "counted_events", "pages", "first_hostname", "landing_title",
+              "landing_url", "first_ts", "last_ts")
+    r = _attributed_prior(_rollup(spark, root, start=start, end=end).select(*KEYS, *needed), lookback_s)
     r = _classify_host(r.where(F.col("counted_events") > 0), "first_hostname", site)
     r = (r.withColumn("page_type", classify.page_type("production_domain_flag", "landing_url", site.home_url))
          .where(F.col("first_hostname").isNotNull() & F.col("landing_title").isNotNull()))
@@ -638,7 +646,7 @@ def approx_daily_unique_users(spark: SparkSession, root: str, rsd: float = 0.01)
 def approx_distinct_transactions_by_source(spark: SparkSession, root: str, rsd: float = 0.01,
                                            lookback_s: int = DEFAULT_LOOKBACK_SECONDS) -> DataFrame:
     """Approximate distinct transactions and exact revenue per attributed source and medium."""
-    sessions = (_attributed_sessions(spark, root, lookback_s).where(F.col("purchases") > 0)
+    sessions = (_attributed_sessions(spark, root, "purchases", lookback_s=lookback_s).where(F.col("purchases") > 0)
                 .select(*KEYS, "source_medium"))
     rows = _purchase_rows(spark, root).where(F.col("transaction_id").isNotNull()).join(sessions, KEYS, "inner")
     return rows.groupBy("source_medium").agg(F.approx_count_distinct("transaction_id", rsd).alias("orders"),

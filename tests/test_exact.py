@@ -35,3 +35,13 @@ def test_round_ratio_half_away_from_zero(spark):
         exact_pct = Decimal(100 * r.a) / Decimal(r.b)
         assert r.pct == int(exact_pct.quantize(Decimal("1"), rounding=ROUND_HALF_UP))
         assert r.q == (Decimal(r.a) / Decimal(r.b)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+
+
+def test_large_amounts_are_exact(spark):
+    values = [3_000_000_000.25, 2.0 ** 31, 9_007_199_254_740_991.0, -5_000_000_000.5, 0.1]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = df.select("v", exact.exact_money("v").alias("m")).collect()
+    for r in got:
+        assert r["m"] == Decimal(r["v"]).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    total = sum(map(Decimal, values)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    assert df.agg(exact.exact_money_sum("v")).first()[0] == total
