@@ -237,9 +237,10 @@ def session_facts_incremental(spark: SparkSession, root: str, target: str | None
     todo = [d for d in _distinct_values(events, "event_date") if d not in done]
     for i in range(0, len(todo), dates_per_step):
         step = todo[i:i + dates_per_step]
-        partials = _session_partials(events.where(F.col("event_date").isin(step)))
+        partials = _session_partials(events.where(F.col("event_date").isin(step))).persist()
         touched = _distinct_values(partials.withColumn("sid_day", _sid_day()), "sid_day")
         held = table.read(SESSION_FACTS, partitions=touched)
         merged = merge_session_facts(held, partials)
         table.commit(merged, partitions=touched, info={"dates": step})
+        partials.unpersist()
     return table.read(SESSION_FACTS).drop("sid_day")
