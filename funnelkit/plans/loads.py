@@ -19,6 +19,7 @@ from funnelkit import schemas
 from funnelkit.config import storage_root
 from funnelkit.functions.params import session_id_param
 from funnelkit.operators import bookings as bk
+from funnelkit.operators.attribution import last_non_direct
 from funnelkit.operators.events import HOUSEKEEPING_EVENTS, exclude_events, session_key
 from funnelkit.sources import tables
 from funnelkit.sources.snapshots import VersionedTable
@@ -70,6 +71,35 @@ def build_attribution_events(spark: SparkSession, root: str, start: str | None =
     return table.read(ATTRIBUTION_EVENTS_SCHEMA).select(*ATTRIBUTION_EVENTS_SCHEMA.fieldNames())
 
 
+def prepared_sessions(prepared: DataFrame, start: str, end: str) -> DataFrame:
+    """Sessions of the shard dates ``start`` to ``end`` in the prepared attribution table, each with its touch.
+
+    The date range prunes the table's partitions. A session's first and last
+    touch are those at its first event and at its last event with one; among
+    events at the same time the smallest touch counts. Sessions without a
+    first touch take the last one of the user's earlier sessions in range.
+    """
+    fields = ("source", "medium", "campaign", "term", "content")
+    rows = prepared.where(tables.in_date_range("event_date", start, end) & F.col("session_id").isNotNull()) \
+        .withColumn("touch", F.when(~F.col("touch_is_null"), F.struct(*fields)))
+    ts = F.col("event_timestamp")
+    sessions = rows.groupBy("user_pseudo_id", "ga_session_id").agg(
+        F.try_to_date(F.min("event_date"), "yyyyMMdd").alias("session_date"), (F.max(ts) - F.min(ts)).alias("duration_us"),
+        F.min(F.struct(ts, F.col("touch").isNull().alias("none"), "touch"))["touch"].alias("first_touch"),
+        F.min(F.when(F.col("touch").isNotNull(), F.struct((-ts).alias("back"), "touch")))["touch"].alias("last_touch"))
+    touch = F.col("attributed_touch")
+    return last_non_direct(sessions).select(
+        "user_pseudo_id", "ga_session_id", "session_date", "duration_us", *[touch[f].alias(f) for f in fields],
+        F.concat_ws(" / ", F.coalesce(touch["source"], F.lit("(direct)")), F.coalesce(touch["medium"], F.lit("(none)")))
+        .alias("source_medium"))
+
+
+def prepared_session_attribution(spark: SparkSession, root: str, start: str = "20240101", end: str = "20240131",
+                                 target: str | None = None) -> DataFrame:
+    """One month of attributed sessions, read back from the written attribution table."""
+    return prepared_sessions(build_attribution_events(spark, root, target=target), start, end)
+
+
 # --------------------------------------------------------------------------- web event ingest
 
 LOAD_COUNTS = T.StructType([
