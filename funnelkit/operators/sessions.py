@@ -55,7 +55,8 @@ def session_rollup(events: DataFrame, touch: Column | None = None) -> DataFrame:
     ``first_ts``, ``last_ts``, ``events``, ``counted_events``, ``pages``
     (distinct page locations over counted events), ``landing_title``,
     ``landing_url``, ``first_hostname``, ``first_device_category``,
-    ``page_views``, ``purchases`` (purchase events with a positive USD value)
+    ``page_views``, ``viewed`` / ``carted`` / ``checked_out`` / ``purchased``
+    (the session has such an event), ``purchases`` (purchase events with a positive USD value)
     and ``purchase_image`` (their exact summed value, see
     :mod:`funnelkit.functions.exact`; NULL without purchases).
     """
@@ -84,6 +85,10 @@ def session_rollup(events: DataFrame, touch: Column | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.count_if(counted).alias("counted_events"),
         F.count_if(name == "page_view").alias("page_views"),
+        F.max(name == "view_item").alias("viewed"),
+        F.max(name == "add_to_cart").alias("carted"),
+        F.max(name == "begin_checkout").alias("checked_out"),
+        F.max(name == "purchase").alias("purchased"),
         F.count_distinct(F.when(counted, F.col("url"))).alias("pages"),
         first_by_order(F.col("title"), page_view & F.col("title").isNotNull()).alias("landing_title"),
         first_by_order(F.col("url"), page_view & F.col("url").isNotNull()).alias("landing_url"),

@@ -11,7 +11,8 @@ import decimal
 import math
 import os
 
-TABLES = ("web_events", "reservations", "booking_orders", "orderaddresses", "collections", "hotel_chains")
+TABLES = ("web_events", "reservations", "booking_orders", "orderaddresses", "collections", "hotel_chains",
+          "event_items", "fx_rates")
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
@@ -43,6 +44,12 @@ def _norm(v):
     return v
 
 
+def _same(got: tuple, want: tuple) -> bool:
+    """Equal rows; sums of doubles depend on their order, so floats may be one unit of the sixth decimal apart."""
+    return all(g == w or (isinstance(g, float) and isinstance(w, float) and abs(g - w) < 1.5e-6)
+               for g, w in zip(got, want))
+
+
 def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
@@ -58,7 +65,7 @@ def compare(spark_df, sql: str, root: str) -> tuple[bool, str]:
         return False, f"columns differ: spark={spark_df.columns} duckdb={cols}"
     got = normalised(tuple(r) for r in spark_df.collect())
     want = normalised(expected)
-    if got == want:
+    if len(got) == len(want) and all(_same(g, w) for g, w in zip(got, want)):
         return True, f"{len(got)} rows equal"
     missing = [r for r in want if r not in got][:3]
     extra = [r for r in got if r not in want][:3]

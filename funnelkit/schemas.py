@@ -53,6 +53,15 @@ COLLECTIONS = _struct(("colid", _L), ("confid", _S), ("status", _S), ("amount",
 
 HOTEL_CHAINS = _struct(("code", _S), ("parent", _S), ("chain_name", _S))
 
+ITEM = _struct(("item_id", _S), ("item_name", _S), ("item_category", _S), ("price_in_usd", _D), ("quantity", _L))
+
+EVENT_ITEMS = _struct(
+    ("hitid", _L), ("event_date", _S), ("event_timestamp", _L), ("event_name", _S), ("user_pseudo_id", _S),
+    ("ga_session_id", _L), ("transaction_id", _S), ("items", T.ArrayType(ITEM, True)),
+)
+
+FX_RATES = _struct(("rateid", _L), ("rate_date", T.DateType()), ("currency", _S), ("usd_per_unit", _D))
+
 TABLES = {
     "web_events": WEB_EVENTS,
     "reservations": RESERVATIONS,
@@ -60,4 +69,6 @@ TABLES = {
     "orderaddresses": ORDER_ADDRESSES,
     "collections": COLLECTIONS,
     "hotel_chains": HOTEL_CHAINS,
+    "event_items": EVENT_ITEMS,
+    "fx_rates": FX_RATES,
 }

@@ -46,6 +46,14 @@ def hotel_chains(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "hotel_chains")
 
 
+def event_items(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "event_items")
+
+
+def fx_rates(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "fx_rates")
+
+
 def in_date_range(date_col: str | Column, start: str | None, end: str | None) -> Column:
     """Inclusive text range on a ``yyyyMMdd`` shard date; either end may be open.
 
