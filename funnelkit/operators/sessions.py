@@ -140,20 +140,6 @@ def session_hit_numbers(events: DataFrame) -> DataFrame:
                     F.col("first")["event_name"].alias("first_event_name")))
 
 
-def number_session_hits(events: DataFrame) -> DataFrame:
-    """Event-grain hit numbers: ``row_number`` over each session's counted events in order.
-
-    Use :func:`session_hit_numbers` when only the first hit is needed; it is a
-    partial aggregate and does not sort whole sessions.
-    """
-    from pyspark.sql import Window
-    from funnelkit.operators.events import session_key
-    w = Window.partitionBy("session_key").orderBy(*ORDER_COLUMNS)
-    return (exclude_events(events, UNCOUNTED_EVENTS)
-            .withColumn("session_key", session_key(F.col("user_pseudo_id"), session_id_param()))
-            .withColumn("hit_number", F.row_number().over(w)))
-
-
 def session_visit_kind(events: DataFrame) -> DataFrame:
     """Per session over all events: first event date, first-visit marker and session number."""
     prepared = (events.select("user_pseudo_id", session_id_param().alias("ga_session_id"), "event_date",

@@ -19,7 +19,7 @@ from funnelkit import schemas
 from funnelkit.config import storage_root
 from funnelkit.functions.params import session_id_param
 from funnelkit.operators import bookings as bk
-from funnelkit.operators.attribution import last_non_direct
+from funnelkit.operators.attribution import DEFAULT_LOOKBACK_SECONDS, last_non_direct
 from funnelkit.operators.events import HOUSEKEEPING_EVENTS, exclude_events, session_key
 from funnelkit.sources import tables
 from funnelkit.sources.snapshots import VersionedTable
@@ -71,7 +71,8 @@ def build_attribution_events(spark: SparkSession, root: str, start: str | None =
     return table.read(ATTRIBUTION_EVENTS_SCHEMA).select(*ATTRIBUTION_EVENTS_SCHEMA.fieldNames())
 
 
-def prepared_sessions(prepared: DataFrame, start: str, end: str) -> DataFrame:
+def prepared_sessions(prepared: DataFrame, start: str, end: str,
+                      lookback_s: int = DEFAULT_LOOKBACK_SECONDS) -> DataFrame:
     """Sessions of the shard dates ``start`` to ``end`` in the prepared attribution table, each with its touch.
 
     The date range prunes the table's partitions. A session's first and last
@@ -88,7 +89,7 @@ def prepared_sessions(prepared: DataFrame, start: str, end: str) -> DataFrame:
         F.min(F.struct(ts, F.col("touch").isNull().alias("none"), "touch"))["touch"].alias("first_touch"),
         F.min(F.when(F.col("touch").isNotNull(), F.struct((-ts).alias("back"), "touch")))["touch"].alias("last_touch"))
     touch = F.col("attributed_touch")
-    return last_non_direct(sessions).select(
+    return last_non_direct(sessions, lookback_s).select(
         "user_pseudo_id", "ga_session_id", "session_date", "duration_us", *[touch[f].alias(f) for f in fields],
         F.concat_ws(" / ", F.coalesce(touch["source"], F.lit("(direct)")), F.coalesce(touch["medium"], F.lit("(none)")))
         .alias("source_medium"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelkit.config import checkpoint_once
@@ -138,3 +138,36 @@ def basket_association_rules(spark: SparkSession, root: str, least_percent: floa
     return model.associationRules.select(
         F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
         F.round(F.col("support") * n).cast("bigint").alias("baskets"), "support", "confidence", "lift")
+
+
+def product_recommendations(spark: SparkSession, root: str, before: str = "20240301", n: int = 10) -> DataFrame:
+    """``n`` products for each visitor, best first, learned from the events before a shard date.
+
+    Similar visitors are those with the same favourite, the product they
+    touched most. A product scores by the visitor's own touches, by the share
+    of similar visitors who touched it and, for the ``n`` most popular ones, by
+    the share of all visitors. Every touch is counted once, so no pairs of a
+    visitor's products are formed.
+    """
+    items = tables.event_items(spark, root).where((F.col("event_date") < before) & F.col("user_pseudo_id").isNotNull())
+    touches = checkpoint_once(items.select("user_pseudo_id", F.explode("items.item_id").alias("item_id"))
+                              .where("item_id is not null").groupBy("user_pseudo_id", "item_id").agg(F.count("*").alias("n")))
+    visitors = touches.groupBy("user_pseudo_id").agg(F.max(F.struct("n", "item_id"))["item_id"].alias("favourite"))
+    fans = visitors.groupBy("favourite").agg(F.count("*").alias("fans"))
+    best = Window.partitionBy("favourite").orderBy(F.desc("score"), "item_id")
+    # A favourite with few fans says little: four are added that like nothing else.
+    liked = (touches.join(visitors, "user_pseudo_id").where("item_id != favourite").groupBy("favourite", "item_id")
+             .agg(F.count("*").alias("n")).join(fans, "favourite")
+             .select("favourite", "item_id", (F.col("n") / (F.col("fans") + 4)).alias("score"))
+             .withColumn("place", F.row_number().over(best)).where(F.col("place") <= n))
+    everyone = visitors.count()
+    popular = touches.groupBy("item_id").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "item_id").limit(n).collect()
+    if not popular:
+        return spark.createDataFrame([], "user_pseudo_id string, item_id string, rank int")
+    common = F.array(*[F.struct(F.lit(p.item_id).alias("item_id"), F.lit(p.n / everyone).alias("score")) for p in popular])
+    scores = (touches.select("user_pseudo_id", "item_id", (F.col("n") / (F.col("n") + 6)).alias("score"))
+              .unionByName(visitors.join(liked, "favourite").select("user_pseudo_id", "item_id", "score"))
+              .unionByName(visitors.select("user_pseudo_id", F.inline(common))))
+    order = Window.partitionBy("user_pseudo_id").orderBy(F.desc("score"), "item_id")
+    return (scores.groupBy("user_pseudo_id", "item_id").agg(F.sum("score").alias("score"))
+            .select("user_pseudo_id", "item_id", F.row_number().over(order).alias("rank")).where(F.col("rank") <= n))

@@ -17,6 +17,7 @@ from funnelkit.operators import events as ev
 from funnelkit.operators import sessions as ss
 from funnelkit.operators.attribution import DEFAULT_LOOKBACK_SECONDS, last_non_direct, source_medium_label
 from funnelkit.operators.trails import Trail, ordered_trails
+from funnelkit.plans.loads import prepared_sessions
 from funnelkit.sources.tables import scan_event_shards, web_events
 
 # The shop the bundled sample tables describe; pass another profile for another site.
@@ -426,7 +427,8 @@ def user_daily_report(spark: SparkSession, root: str, start: str = "20240101", e
 
 def landing_performance_report(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
                                site: classify.SiteProfile = DEFAULT_SITE,
-                               lookback_s: int = DEFAULT_LOOKBACK_SECONDS) -> DataFrame:
+                               lookback_s: int = DEFAULT_LOOKBACK_SECONDS,
+                               prepared: DataFrame | None = None) -> DataFrame:
     """Engagement, conversion and revenue per day, host, attributed source and landing page.
 
     Sessions carry their first-hit host class, landing page and type, and the
@@ -435,24 +437,35 @@ def landing_performance_report(spark: SparkSession, root: str, start: str | None
     repeated transaction id counts once in ``orders`` but each time in
     ``revenue``, and sessions without a landing title are dropped after the
     attribution window so they still pass on their touch.
+
+    With ``prepared``, the table that
+    :func:`funnelkit.plans.loads.build_attribution_events` writes, dates,
+    durations and touches come from there. It needs ``start`` and ``end``.
     """
-    needed = ("first_touch", "last_touch", "session_date", "counted_events", "pages", "first_hostname", "landing_title",
-              "landing_url", "first_ts", "last_ts")
-    r = _attributed_prior(_rollup(spark, root, start=start, end=end).select(*KEYS, *needed), lookback_s)
+    hits = ["counted_events", "pages", "first_hostname", "landing_title", "landing_url"]
+    r = _rollup(spark, root, start=start, end=end)
+    if prepared is None:
+        r = r.withColumn("duration_us", F.col("last_ts") - F.col("first_ts"))
+        r = _attributed_prior(r.select(*KEYS, "first_touch", "last_touch", "session_date", "duration_us", *hits), lookback_s)
+    else:
+        touch = F.struct("source", "medium").alias("attributed_touch")
+        sessions = prepared_sessions(prepared, start, end, lookback_s).select(*KEYS, "session_date", "duration_us", touch)
+        r = r.select(*KEYS, *hits).join(sessions, KEYS)
     r = _classify_host(r.where(F.col("counted_events") > 0), "first_hostname", site)
     r = (r.withColumn("page_type", classify.page_type("production_domain_flag", "landing_url", site.home_url))
          .where(F.col("first_hostname").isNotNull() & F.col("landing_title").isNotNull()))
-    purchases = _purchase_rows(spark, root, start, end)
-    # One left join: a session with n purchases becomes n rows, any other session one row with
-    # NULL purchase columns. Both sides are hash-partitioned on the session key; the session
-    # lineage (rollup and attribution) is computed once.
-    rows = r.join(purchases, KEYS, "left")
+    purchases = _purchase_rows(spark, root, start, end).groupBy(*KEYS).agg(
+        F.count("*").alias("purchases"), F.sum(fixed_point("value_usd")).alias("image"),
+        F.collect_set("transaction_id").alias("transactions"))
+    # One row per session and transaction id, to count the ids; all else is taken from a session's first row.
+    rows = r.join(purchases, KEYS, "left").select("*", F.posexplode_outer("transactions").alias("place", "transaction_id"))
+    first = F.coalesce("place", F.lit(0)) == 0
+    times = F.when(first, F.greatest("purchases", F.lit(1))).otherwise(0)
     t = F.col("attributed_touch")
-    dur = (F.col("last_ts") - F.col("first_ts"))
-    n = F.count(F.lit(1))
-    bounce = (F.col("counted_events") == 1).cast("int")
-    single = (F.col("pages") == 1).cast("int")
-    sid_key = ev.session_key("user_pseudo_id", "ga_session_id")
+    dur, pages = F.col("duration_us") * times, F.col("pages") * times
+    n = F.sum(times)
+    bounce = (F.col("counted_events") == 1).cast("int") * times
+    single = (F.col("pages") == 1).cast("int") * times
     out = (rows.groupBy(
         F.col("session_date").alias("date"), F.col("first_hostname").alias("hostname"), "extracted_hostname",
         "production_domain_flag", "region_extracted", source_medium_label(t).alias("source_medium"),
@@ -462,16 +475,16 @@ def landing_performance_report(spark: SparkSession, root: str, start: str | None
         F.col("landing_url").alias("session_landing_page_link"), "page_type")
         .agg(round_ratio(F.sum(dur), n * F.lit(60_000_000), 1, 2).alias("avg_session_duration_minutes"),
              round_ratio(F.sum(dur), F.lit(60_000_000), 1, 2).alias("total_session_duration_minutes"),
-             round_ratio(F.sum("pages"), n, 1, 2).alias("pages_per_session"),
-             F.sum("pages").cast("bigint").alias("total_pages"),
+             round_ratio(F.sum(pages), n, 1, 2).alias("pages_per_session"),
+             F.sum(pages).cast("bigint").alias("total_pages"),
              round_ratio(F.sum(bounce), n, 1, 2).alias("_bounce_rate"),
              F.sum(bounce).cast("bigint").alias("total_bounces"),
              round_ratio(F.sum(single), n, 1, 2).alias("_single_rate"),
              F.sum(single).cast("bigint").alias("total_single_page_sessions"),
              F.count_distinct("user_pseudo_id").alias("unique_users"),
-             F.count_distinct(sid_key).alias("sessions"),
+             F.count_if(first).alias("sessions"),
              F.count_distinct("transaction_id").alias("orders"),
-             exact_money_sum("value_usd").alias("_revenue"))
+             fixed_point_to_decimal(F.sum(F.when(first, F.col("image")))).alias("_revenue"))
         .withColumn("cvr", round_ratio("orders", "sessions", 1, 2))
         .withColumn("bounce_rate", F.col("_bounce_rate").cast("string"))
         .withColumn("single_page_rate", F.col("_single_rate").cast("string"))
