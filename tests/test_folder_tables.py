@@ -14,6 +14,7 @@ STREAMS = {
     "stream_event_ingest": ["web_events"], "stream_hourly_event_counts": ["web_events"],
     "stream_session_source_counts": ["web_events"], "stream_late_event_audit": ["web_events"],
     "stream_reservation_upserts": ["reservations"],
+    "stream_abandoned_carts": ["event_items"],
     "stream_collection_progress": ["collections", "reservations", "hotel_chains"],
 }
 
