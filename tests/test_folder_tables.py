@@ -37,7 +37,8 @@ def test_streams_read_both_layouts_and_later_files(spark, sf_tiny, tmp_path, nam
     source.where(half == 0).repartition(2).write.parquet(f"{folder}/{streamed}.parquet")
     job(spark, str(folder), target=str(tmp_path / "b"))
     source.where(half == 1).write.mode("append").parquet(f"{folder}/{streamed}.parquet")
-    if name in ("stream_event_ingest", "stream_late_event_audit", "stream_reservation_upserts", "stream_collection_progress"):
+    if name in ("stream_event_ingest", "stream_late_event_audit", "stream_reservation_upserts", "stream_collection_progress",
+                "stream_session_source_counts"):
         # The others drop rows far behind the newest event of an earlier run, as a stream must.
         again = job(spark, str(folder), target=str(tmp_path / "b"))
         if name != "stream_event_ingest":
