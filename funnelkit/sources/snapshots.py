@@ -70,6 +70,9 @@ class VersionedTable:
         partition column (rows outside them are not expected in ``df``).
         """
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:10]}"
+        if self.partition_col:
+            # Rows of one partition come together, in as many files as their size needs.
+            df = df.hint("rebalance", self.partition_col)
         writer = df.write.mode("errorifexists")
         if self.partition_col:
             writer = writer.partitionBy(self.partition_col)
@@ -136,24 +139,19 @@ class VersionedTable:
             raise ValueError(f"no committed version under {self.root}")
         if base is None and not owned:
             return self.spark.createDataFrame([], schema).select(*[f.name for f in schema.fields])
-        parts = []
-        if base is not None:
-            df = self.spark.read.schema(schema).parquet(self.version_path(base))
-            if partitions is not None:
-                df = df.where(F.col(self.partition_col).isin(sorted(set(partitions) - set(owned))))
-            elif owned:
-                df = df.where(~F.col(self.partition_col).isin(list(owned)))
-            parts.append(df)
-        by_version: dict[str, list[str]] = {}
-        for p, v in owned.items():
-            by_version.setdefault(v, []).append(p)
-        for v, ps in sorted(by_version.items()):
-            df = self.spark.read.schema(schema).parquet(self.version_path(v))
-            parts.append(df.where(F.col(self.partition_col).isin(ps)))
-        out = parts[0]
-        for df in parts[1:]:
-            out = out.unionByName(df)
-        return out.select(*[f.name for f in schema.fields])
+        # All live versions are read in one scan; the filters below are on folder names and prune it.
+        paths = [self.version_path(v) for v in sorted(set(owned.values()) | ({base} - {None}))]
+        rows = (self.spark.read.schema(T.StructType([*schema.fields, T.StructField("v", T.StringType())]))
+                .option("basePath", self.root).parquet(*paths))
+        if self.partition_col and (owned or partitions is not None):
+            part = F.col(self.partition_col)
+            current = F.concat_ws("/", "v", part).isin([f"{v}/{p}" for p, v in owned.items()])
+            if base is not None:
+                untouched = (part.isin(sorted(set(partitions) - set(owned))) if partitions is not None
+                             else ~F.coalesce(part.isin(list(owned)), F.lit(False)))
+                current = current | ((F.col("v") == base) & untouched)
+            rows = rows.where(current)
+        return rows.select(*[f.name for f in schema.fields])
 
     def infos(self) -> list[dict]:
         return [c.info for c in self.commits() if c.info]

@@ -1,0 +1,26 @@
+"""Versioned tables: partial commits replace their partitions, and a read is one scan of few files."""
+
+import glob
+
+from funnelkit.sources.snapshots import VersionedTable
+
+
+def rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_partial_commits_replace_partitions_in_one_scan(spark, tmp_path):
+    root = str(tmp_path / "t")
+    table = VersionedTable(spark, root, "day")
+    make = lambda data: spark.createDataFrame(data, "n long, day string").repartition(8)
+    table.commit(make([(i, str(i % 3)) for i in range(300)] + [(7, None)]))
+    assert len(glob.glob(f"{root}/v=*/day=*/*.parquet")) == 4
+    table.commit(make([(1, "1")]), partitions=["1", "5"])
+    table.commit(make([(2, "2"), (3, "5")]), partitions=["2", "5"])
+    want = [(i, "0") for i in range(0, 300, 3)] + [(1, "1"), (2, "2"), (3, "5")]
+    reader = VersionedTable(spark, root, "day")
+    assert rows(reader.read().where("day is not null")) == sorted(want)
+    assert reader.read().where("day is null").count() == 1
+    assert rows(reader.read(partitions=["1", "5", "9"])) == [(1, "1"), (3, "5")]
+    assert rows(reader.read(partitions=["0"])) == [r for r in want if r[1] == "0"]
+    assert "Union" not in reader.read()._jdf.queryExecution().toString()
