@@ -18,6 +18,12 @@ WORD = r"[^\x20\x09-\x0D]"
 SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*\s*$"""
 #: Lines of at most this many words must end like a sentence; longer ones are prose even if cut off.
 SHORT_LINE = 8
+#: Signs that prose has few of; punctuation isn't among them.
+SYMBOL = r"[\p{S}#*%&@\\_]"
+#: A word that ends in symbols, other than a figure with its unit such as 5%.
+SYMBOL_END = rf"(?<!\p{{Nd}}){SYMBOL}(?=[\x20\x09-\x0D]|$)"
+#: A line fails if more than this share of its words ends in symbols, or of its non-space characters are symbols.
+MOST_SYMBOL_ENDS, MOST_SYMBOLS = 0.2, 0.15
 #: Separators between the entries of a menu or breadcrumb.
 NAVIGATION = r"[|»>•].*[|»>•]"
 #: Phrases of notices that stand on many sites.
@@ -30,9 +36,12 @@ LEAST_KEPT = 0.5
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line is text rather than navigation, boilerplate or a fragment."""
+    """Whether a line is text rather than navigation, boilerplate, a fragment or strewn with symbols."""
     n_words = F.size(F.split(F.trim(line), SPACE))
-    return ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE) & ((n_words > SHORT_LINE) | line.rlike(SENTENCE_END))
+    strewn = (F.regexp_count(line, F.lit(SYMBOL_END)) > MOST_SYMBOL_ENDS * n_words) \
+        | (F.regexp_count(line, F.lit(SYMBOL)) > MOST_SYMBOLS * F.regexp_count(line, F.lit(WORD)))
+    return ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE) & ((n_words > SHORT_LINE) | line.rlike(SENTENCE_END)) \
+        & ~(line.rlike(SYMBOL) & strewn)
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -89,6 +89,17 @@ def test_cleaning_measures_and_verdicts(make_docs, odd_texts):
             assert r["clean_text"] == prose
 
 
+def test_long_lines_strewn_with_symbols_fail(make_docs):
+    """The junk is made up for the test."""
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)]
+    junk = [" ".join(w + ("###", "$$$", "%%%")[i % 3] for i, w in enumerate(words)) + " end.",
+            " ".join(w + "#" for w in words), " ".join(w + "***," for w in words), " ".join("$$$" + w for w in words)]
+    prose = [" ".join(words) + " rose by 5% to $40 at AT&T.", " ".join(f"{w} {i}%" for i, w in enumerate(words)) + "."]
+    rows = cleaning.judge_documents(make_docs([*junk, *prose, junk[0][:99] + "\n" + prose[0]])).orderBy("doc_id").collect()
+    assert [r["kept"] for r in rows] == [False] * 4 + [True] * 3
+    assert rows[-1]["clean_text"] == prose[0]
+
+
 def test_edited_copies_of_a_benchmark_item_are_found(spark, make_docs):
     rng = np.random.default_rng(2)
     word = lambda: "".join(rng.choice(list("abcdefghijklmnop"), 6))
