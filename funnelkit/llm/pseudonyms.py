@@ -34,10 +34,14 @@ PERSONAL = re.compile(r"""
   | (?P<date>(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?![\w/-]|\.\d))
   | (?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
   | (?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?!\w|-\d))
-  | (?P<phone>(?<![\w+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\)[ ]?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\w|-\d)
-           | (?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]\d{2,4}){1,4}(?!\w|-\d))
+  | (?P<phone>(?<![\w+])(?:1[ .-]?)?(?:\([2-9]\d\d\)[ ]?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\w|-\d)
+           | (?<![\w+])\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w|-\d)
+           | (?<![\w+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){4,14}(?<=\d\d)(?!\w|-\d))
 """, re.VERBOSE | re.ASCII)
 
+#: Country codes of one and two digits; all others have three.
+COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}", re.ASCII)
+
 #: A text without any of these has nothing to replace.
 HINT = re.compile(r"@|\d[\d ().+/-]{5,}\d", re.ASCII)
 
@@ -147,18 +151,24 @@ class Pseudonyms:
         return _fill(text, [*body, _luhn(body)])
 
     def phone(self, text: str) -> str:
-        """The country code stays; area codes and exchanges of the North American plan still begin with 2 to 9."""
+        """The country code stays; area codes and exchanges of the North American plan still begin with 2 to 9.
+
+        Numbers with +1 outside that plan change digit for digit and stay outside it, so that they can be told apart.
+        """
         digits = [int(c) for c in text if c.isdigit()]
-        if len(digits) == 10 and text[0] != "+" or len(digits) == 11 and digits[0] == 1:
+        american = len(digits) == 10 and text[0] != "+" or len(digits) == 11 and digits[0] == 1
+        if american and min(digits[-10], digits[-7]) >= 2:
             own, sizes, least = digits[-10:], [8, 10, 10] * 2 + [10] * 4, [2, 0, 0] * 2 + [0] * 4
-            if min(own[0], own[3]) < 2:
-                return text
             new = self._mixed("phone", [d - m for d, m in zip(own, least)], sizes)
             return _fill(text, digits[:-10] + [d + m for d, m in zip(new, least)])
-        code = len(re.match(r"\+(\d+)", text)[1])
-        code = min(code, 2) if code > 3 else code
-        return _fill(text, digits[:code] + self._mixed(f"phone{digits[:code]}", digits[code:], [10] * (len(digits) - code))) \
-            if 8 <= len(digits) <= 15 else text
+        if len(digits) < 8:
+            return text
+        code = len(COUNTRY.match("".join(map(str, digits)))[0])
+        own = digits[code:]
+        while True:
+            own = self._mixed(f"phone{digits[:code]}", own, [10] * len(own))
+            if not american or min(own[0], own[3]) < 2:
+                return _fill(text, digits[:code] + own)
 
     def replace(self, text: str | None) -> str | None:
         if not text or not HINT.search(text):

@@ -131,6 +131,20 @@ def test_pseudonyms_keep_the_format_and_can_be_undone(make_docs):
     assert [r["text"] for r in new.select("doc_id", pseudonyms.restore(F.col("text"), b"key").alias("text")).orderBy("doc_id").collect()][0] == text
 
 
+@pytest.mark.parametrize("number", ["+1 (017) 555-0100", "+1 212-155-0100", "+12125550100", "+442079460958", "+10175550100", "+44 2079460958",
+                                    "+49 30 123456", "+353 1 234 5678", "+33 (0)1 23 45 67 89", "+1 (212) 555-0100"])
+def test_phone_numbers_of_any_layout_change(number):
+    """The numbers are made up for the test."""
+    new, back = pseudonyms.Pseudonyms(b"key"), pseudonyms.Pseudonyms(b"key", back=True)
+    for text in (f"Call {number}.", f"{number} 5 times", f"({number}, 2024)", f"{number} 2024-02-29"):
+        got = new.replace(text)
+        assert number not in got and re.sub(r"\d", "0", got) == re.sub(r"\d", "0", text) and back.replace(got) == text
+    digits = lambda x: re.sub(r"\D", "", x)
+    code = next(c for c in ("1", "44", "49", "353", "33") if digits(number).startswith(c))
+    assert digits(new.replace(number)).startswith(code)
+    assert new.replace("+" + digits(number)) == "+" + digits(new.replace(number))
+
+
 @pytest.mark.parametrize("size", [1, 2, 7, 100, 1000])
 def test_feistel_is_a_permutation(size):
     cipher = pseudonyms.Feistel(b"k")
