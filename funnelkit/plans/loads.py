@@ -257,21 +257,35 @@ def session_facts_incremental(spark: SparkSession, root: str, target: str | None
     The fact table is partitioned by the session's start day (from its id),
     so merging a shard rewrites only the start days its sessions touch: a
     late row or a session crossing midnight revises an existing row instead
-    of adding one. Processed shard dates are recorded with each commit, so a
-    stopped run resumes after the last completed shard.
+    of adding one. Processed shard dates are recorded with their row counts in
+    each commit, so a stopped run resumes after the last completed shard.
+
+    Merging a shard again would count its old rows twice. When the row count
+    of a processed date has changed, the start days that the shard touches,
+    or touched before, are therefore rebuilt from all events of processed dates.
     """
     table = VersionedTable(spark, target or default_target(spark, "session_facts", root), "sid_day")
     events = tables.web_events(spark, root)
-    done = set()
+    done = {}
     for info in table.infos():
-        done.update(info.get("dates", []))
-    todo = [d for d in _distinct_values(events, "event_date") if d not in done]
+        done.update(info.get("rows") or dict.fromkeys(info.get("dates", [])))  # older commits have no counts
+    found = dict(sorted(tuple(r) for r in events.groupBy("event_date").count().collect()))
+    changed = {d: n for d, n in found.items() if d in done and done[d] != n}
+    if changed:
+        date = F.col("event_date")
+        now = _session_partials(events.where(date.isin(list(changed)))).select(_sid_day().alias("sid_day"))
+        span = [F.lit(d).between(F.col("first_event_date"), F.col("last_event_date")) for d in changed]
+        before = table.read(SESSION_FACTS).where(F.array_contains(F.array(*span), True)).select("sid_day")
+        touched = _distinct_values(now.unionByName(before), "sid_day")
+        rebuilt = _session_partials(events.where(date.isin(list(done)))).withColumn("sid_day", _sid_day())
+        table.commit(rebuilt.where(F.col("sid_day").isin(touched)), partitions=touched, info={"rows": changed})
+    todo = [d for d in found if d not in done]
     for i in range(0, len(todo), dates_per_step):
         step = todo[i:i + dates_per_step]
         partials = _session_partials(events.where(F.col("event_date").isin(step))).persist()
         touched = _distinct_values(partials.withColumn("sid_day", _sid_day()), "sid_day")
         held = table.read(SESSION_FACTS, partitions=touched)
         merged = merge_session_facts(held, partials)
-        table.commit(merged, partitions=touched, info={"dates": step})
+        table.commit(merged, partitions=touched, info={"rows": {d: found[d] for d in step}})
         partials.unpersist()
     return table.read(SESSION_FACTS).drop("sid_day")
