@@ -22,8 +22,9 @@ from funnelkit.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the documents whose language can be told."""
-    return docs.where(predict_language(F.col("text"), train_language_model(docs))["lang"] != UNKNOWN)
+    """Drop the documents without a letter, which have no language; keep all if none has a language to learn from."""
+    model = train_language_model(docs)
+    return docs.where(predict_language(F.col("text"), model)["lang"] != UNKNOWN) if model.languages else docs
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
