@@ -159,14 +159,18 @@ def product_recommendations(spark: SparkSession, root: str, before: str = "20240
     liked = (touches.join(visitors, "user_pseudo_id").where("item_id != favourite").groupBy("favourite", "item_id")
              .agg(F.count("*").alias("n")).join(fans, "favourite")
              .select("favourite", "item_id", (F.col("n") / (F.col("fans") + 4)).alias("score"))
-             .withColumn("place", F.row_number().over(best)).where(F.col("place") <= n))
+             .withColumn("place", F.row_number().over(best)))
     everyone = visitors.count()
     popular = touches.groupBy("item_id").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "item_id").limit(n).collect()
     if not popular:
         return spark.createDataFrame([], "user_pseudo_id string, item_id string, rank int")
     common = F.array(*[F.struct(F.lit(p.item_id).alias("item_id"), F.lit(p.n / everyone).alias("score")) for p in popular])
+    # Every visitor gets the shares of the best and the popular products, and those of all others they touched.
+    offered = (F.col("place") <= n) | F.col("item_id").isin([p.item_id for p in popular])
+    touched = touches.select("user_pseudo_id", "item_id").join(visitors, "user_pseudo_id")
     scores = (touches.select("user_pseudo_id", "item_id", (F.col("n") / (F.col("n") + 6)).alias("score"))
-              .unionByName(visitors.join(liked, "favourite").select("user_pseudo_id", "item_id", "score"))
+              .unionByName(visitors.join(liked.where(offered), "favourite").select("user_pseudo_id", "item_id", "score"))
+              .unionByName(touched.join(liked.where(~offered), ["favourite", "item_id"]).select("user_pseudo_id", "item_id", "score"))
               .unionByName(visitors.select("user_pseudo_id", F.inline(common))))
     order = Window.partitionBy("user_pseudo_id").orderBy(F.desc("score"), "item_id")
     return (scores.groupBy("user_pseudo_id", "item_id").agg(F.sum("score").alias("score"))

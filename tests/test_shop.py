@@ -75,3 +75,13 @@ def test_basket_rules_equal_counted_baskets(spark, odd_dir):
            for r in shop.basket_association_rules(spark, odd_dir).collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_touched_products_keep_the_share_of_similar_visitors(spark, monkeypatch):
+    """Visitor u touched a and z equally often; z is none of the three best of their favourite f, but another fan touched it."""
+    touched = {"u": "f" * 11 + "a" * 10 + "z" * 10, **{f"v{i}": "ff" + item for i, item in enumerate("pppqqqrrrz  ")}}
+    rows = [("20240101", user, [(item,) for item in items.strip()]) for user, items in touched.items()]
+    frame = spark.createDataFrame(rows, "event_date string, user_pseudo_id string, items array<struct<item_id: string>>")
+    monkeypatch.setattr(shop.tables, "event_items", lambda *_: frame)
+    got = shop.product_recommendations(spark, "", n=3).where("user_pseudo_id = 'u'").orderBy("rank").collect()
+    assert [r.item_id for r in got] == ["f", "z", "a"]
