@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelkit.config import storage_root
 
@@ -74,6 +75,14 @@ def joined_by_text(values: list[bytes], codes: np.ndarray, ends: np.ndarray) ->
     return pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets[ends].tobytes()), every.buffers()[2]])
 
 
+def in_parts(items: DataFrame, text_col: str, most_bytes: int) -> list[DataFrame]:
+    """``items`` in parts of about ``most_bytes`` of text at most, each small enough to go to every task; at least one."""
+    size = items.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    parts = size // most_bytes + 1
+    place = F.pmod(F.xxhash64(*items.columns), F.lit(parts))
+    return [items.where(place == i) for i in range(parts)] if parts > 1 else [items]
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path for a new table in the folder that the driver and all executors share."""
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex}"

@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables of a data folder.
 
 Each function takes ``(spark, root)``; ``root`` holds ``documents.parquet``,
-``pages.parquet`` and ``benchmark.parquet``. Vocabulary files come from the
+``pages.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``. Vocabulary files come from the
 folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from funnelkit.llm.cleaning import judge_documents
 from funnelkit.llm.contamination import contaminated
 from funnelkit.llm.languages import document_languages
+from funnelkit.llm.mixing import mix_documents
 from funnelkit.llm.pieces import encode_and_decode
 from funnelkit.llm.pseudonyms import pseudonymize
+from funnelkit.llm.search import search_documents
 from funnelkit.llm.shards import shard_documents
 from funnelkit.llm.simhash import near_duplicates
 from funnelkit.llm.token_files import token_file_digest
 from funnelkit.llm.urls import filter_urls
+from funnelkit.llm.whitening import whiten
 from funnelkit.llm.wordpieces import count_word_pieces, pieces_of_model
 from funnelkit.sources.tables import table_path
 
@@ -95,3 +98,22 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def language_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Language of each document, learned from three quarters of the labelled ones."""
     return document_languages(documents(spark, root))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from each document, its sources weighing 3, 1 and 2 in turn."""
+    mixed = mix_documents(documents(spark, root), [3, 1, 2], share=1.5, most=2.0)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding along the 32 principal components, scaled to variance 1; one row a vector and component."""
+    whitened = whiten(spark.read.parquet(table_path(root, "embeddings")), most=32)
+    return whitened.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+        F.get("explained", F.col("at")).alias("explained"), "identity_error")
+
+
+def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return search_documents(documents(spark, root), spark.read.parquet(table_path(root, "benchmark")), top=10)
