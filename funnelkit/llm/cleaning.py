@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
+WHITE = " \t\n\v\f\r"
 
 #: A line of prose ends like this, perhaps inside a quotation or brackets.
 SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*\s*$"""
@@ -37,7 +38,7 @@ LEAST_KEPT = 0.5
 
 def line_passes(line: Column) -> Column:
     """Whether a line is text rather than navigation, boilerplate, a fragment or strewn with symbols."""
-    n_words = F.size(F.split(F.trim(line), SPACE))
+    n_words = F.size(F.split(F.btrim(line, F.lit(WHITE)), SPACE))
     strewn = (F.regexp_count(line, F.lit(SYMBOL_END)) > MOST_SYMBOL_ENDS * n_words) \
         | (F.regexp_count(line, F.lit(SYMBOL)) > MOST_SYMBOLS * F.regexp_count(line, F.lit(WORD)))
     return ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE) & ((n_words > SHORT_LINE) | line.rlike(SENTENCE_END)) \
@@ -45,14 +46,16 @@ def line_passes(line: Column) -> Column:
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Measures, cleaned text and verdict of each document; a null text counts as empty and fails.
+    """Measures, cleaned text and verdict of each row; a null text counts as empty and fails.
+
+    White space at either end of a line, such as tabs and Windows line ends, changes no verdict.
 
     ``base_failed``: under 50 words, or over half of them in 3-word windows
     that occur more than once. ``kept``: the base passed and so did the lines
     that hold :data:`LEAST_KEPT` of the text. ``clean_text`` has those lines.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    trimmed = F.btrim(text, F.lit(" \t\n\v\f\r"))
+    trimmed = F.btrim(text, F.lit(WHITE))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("_text"), lines.alias("_lines"),
                        F.when(trimmed == "", F.array().cast("array<string>"))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,11 +85,42 @@ def in_parts(items: DataFrame, text_col: str, most_bytes: int) -> list[DataFrame
     return [items.where(place == i) for i in range(parts)] if parts > 1 else [items]
 
 
+def join_by_key(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined to ``keyed``, which has one row a ``key`` and in ``n`` the number of ``rows`` with it.
+
+    Keys with more than a thousandth of all rows, so a thousand at most, go to
+    every task. The others are joined by shuffle, where none can fill a task.
+    """
+    total = rows.count()
+    frequent = F.col("n") * 1000 > total
+    hot, others = keyed.where(frequent).drop("n"), keyed.where(~frequent).drop("n")
+    return rows.join(F.broadcast(hot), key).unionByName(
+        rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(others, key))
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path for a new table in the folder that the driver and all executors share."""
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+#: Tables made in this process that :func:`temporary_tables` will remove.
+_made: list[str] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`write_and_reread` makes inside the block when it ends.
+
+    What is to last must be written elsewhere, or made outside, before then.
+    """
+    earlier = len(_made)
+    try:
+        yield
+    finally:
+        while len(_made) > earlier:
+            remove(spark, _made.pop())
+
+
 def write_and_reread(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Store ``df`` in the shared folder and go on from the stored rows.
 
@@ -95,10 +128,23 @@ def write_and_reread(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     that may be lost. Returns the rows and their path for :func:`remove`.
     """
     path = new_folder(df.sparkSession, name)
+    _made.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
+def with_places(df: DataFrame, name: str = "_place") -> DataFrame:
+    """Add a column that tells all rows apart, equal ones included: the file and line that each is stored in.
+
+    It stays the same when the rows are read again. Rows that don't come from files are stored first.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        return df.select("*", place.alias(name))
+    except AnalysisException:
+        return write_and_reread(df, "rows")[0].select("*", place.alias(name))
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a table that :func:`write_and_reread` made in this run."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

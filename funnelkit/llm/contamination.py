@@ -7,8 +7,12 @@ seeds. Where a text has a seed, Smith-Waterman alignment scores the passage
 around it against the whole item; the score tolerates changed, added and
 missing words.
 
-The benchmark is the stated set of queries. It goes to every task, so its size
-is checked against :data:`MOST_BYTES` first.
+Scripts that put no space between words are cut into characters, each of which
+counts as a word. An item of one or two words is its own seed, and is searched
+for only if it is rare by chance.
+
+The benchmark is the stated set of queries and goes to every task, in parts if
+it has more than :data:`MOST_BYTES`.
 """
 
 from __future__ import annotations
@@ -16,13 +20,14 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.llm.common import lower_words
+from funnelkit.llm.common import in_parts, lower_words
 
 SEED_WORDS = 3
 #: A seed may turn up by chance at most once in so many words.
@@ -30,23 +35,36 @@ RARE = 1_000_000
 MATCH, CHANGE, GAP = 2, -1, 1
 #: Score as a share of a perfect copy's. 0.7 is reached if four of five words are kept and the fifth is changed.
 LEAST_SCORE = 0.7
-MOST_BYTES = 64_000_000
+MOST_BYTES = 8_000_000
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
-SKIP, OTHER = -2, -1
+#: Letters of scripts without spaces: Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+                      "|[^\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
+OTHER = -1
+
+
+def bare_words(word: str) -> list[str]:
+    """A lower-case word without the punctuation around it, its characters if it is in a script without spaces."""
+    if word.isascii():
+        return [word] if word.isalnum() else [w for w in [EDGES.sub("", word)] if w]
+    return [w for part in UNSPACED.findall(word) if (w := EDGES.sub("", part))]
 
 
-def bare(word: str) -> str:
-    """A lower-case word without the punctuation around it."""
-    return word if word.isalnum() else EDGES.sub("", word)
+def texts_as_words(texts: pa.Array) -> tuple[list[list[str]], np.ndarray, np.ndarray]:
+    """The words of each distinct string between spaces; all such strings of the texts in order; where each text ends."""
+    found, codes, ends = lower_words(texts)
+    return [bare_words(w) for w in found], codes, ends
 
 
 def word_codes(texts: pa.Array, number: dict[str, int]) -> list[np.ndarray]:
     """Each text as the numbers of its words; :data:`OTHER` for unknown ones, bare punctuation left out."""
-    words, codes, ends = lower_words(texts)
-    known = np.array([number.get(w, OTHER) if w else SKIP for w in map(bare, words)], np.int64)[codes]
-    kept = known != SKIP
-    ends = np.concatenate([[0], np.cumsum(kept)])[ends].tolist()
-    known = known[kept]
+    words, codes, ends = texts_as_words(texts)
+    sizes = np.array([len(w) for w in words], np.int64)
+    known = np.array([number.get(w, OTHER) for several in words for w in several], np.int64)
+    places, starts = sizes[codes], (np.cumsum(sizes) - sizes)[codes]
+    after = np.cumsum(places)
+    known = known[np.arange(places.sum()) + np.repeat(starts - after + places, places)]
+    ends = np.concatenate([[0], after])[ends].tolist()
     return [known[a:b] for a, b in zip(ends, ends[1:])]
 
 
@@ -65,41 +83,38 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
 class ItemFinder:
     """The benchmark's items by their rare seeds."""
 
-    def __init__(self, ids: list, items: list[np.ndarray], words: list[str], counts: np.ndarray, total: int):
-        self.ids, self.items = ids, items
-        self.number = {w: i for i, w in enumerate(words)}
-        self.base = len(words) + 1
-        places = defaultdict(list)
-        chance = np.maximum(counts, 1) / max(total, 1)
+    def __init__(self, ids: list, items: list[np.ndarray], number: dict[str, int], counts: np.ndarray):
+        self.ids, self.items, self.number, self.base = ids, items, number, len(number) + 1
+        places = [defaultdict(list) for _ in range(SEED_WORDS)]  # for seeds of one word and more
+        chance = np.maximum(counts, 1) / max(counts.sum(), 1)
         for i, item in enumerate(items):
-            if len(item) >= SEED_WORDS:
-                runs = np.lib.stride_tricks.sliding_window_view(item, SEED_WORDS)
-                by_chance = chance[runs].prod(axis=1)
-                for at in np.flatnonzero(by_chance <= max(1 / RARE, by_chance.min())).tolist():
-                    places[int(self.keys(item[at:at + SEED_WORDS])[0])].append((i, at))
-        self.seeds = np.array(sorted(places), np.int64)
-        self.places = [places[s] for s in self.seeds.tolist()]
-
-    def keys(self, codes: np.ndarray) -> np.ndarray:
-        """One number for the run of words at each position; -1 if it has a word outside the benchmark."""
-        runs = [codes[i:len(codes) - SEED_WORDS + 1 + i] for i in range(SEED_WORDS)]
-        key = np.zeros(len(runs[0]), np.int64)
-        for run in runs:
-            key = key * self.base + run
+            size = min(len(item), SEED_WORDS)
+            if size:
+                by_chance = np.lib.stride_tricks.sliding_window_view(chance[item], size).prod(axis=1)
+                rare = max(1 / RARE, by_chance.min()) if size == SEED_WORDS else 1 / RARE
+                keys = self.keys(item, size)
+                for at in np.flatnonzero(by_chance <= rare).tolist():
+                    places[size - 1][int(keys[at])].append((i, at))
+        self.seeds = [(n + 1, np.array(sorted(p), np.int64), [p[s] for s in sorted(p)]) for n, p in enumerate(places) if p]
+
+    def keys(self, codes: np.ndarray, size: int) -> np.ndarray:
+        """One number for the run of ``size`` words at each position; -1 if it has a word outside the benchmark."""
+        runs = [codes[i:len(codes) - size + 1 + i] for i in range(size)]
+        key = reduce(lambda key, run: key * self.base + run, runs)
         return np.where(np.minimum.reduce(runs) >= 0, key, -1)
 
     def find(self, codes: np.ndarray) -> list[dict]:
         """Items in one text with their best score."""
-        if len(codes) < SEED_WORDS or not len(self.seeds):
-            return []
-        keys = self.keys(codes)
-        at = np.flatnonzero(keys >= 0)
-        seed = np.minimum(np.searchsorted(self.seeds, keys[at]), len(self.seeds) - 1)
-        hit = self.seeds[seed] == keys[at]
         begins = defaultdict(set)
-        for place, s in zip(at[hit].tolist(), seed[hit].tolist()):
-            for item, offset in self.places[s]:
-                begins[item].add(place - offset)
+        for size, seeds, places in self.seeds:
+            if len(codes) >= size:
+                keys = self.keys(codes, size)
+                at = np.flatnonzero(keys >= 0)
+                seed = np.minimum(np.searchsorted(seeds, keys[at]), len(seeds) - 1)
+                hit = seeds[seed] == keys[at]
+                for place, s in zip(at[hit].tolist(), seed[hit].tolist()):
+                    for item, offset in places[s]:
+                        begins[item].add(place - offset)
         found = []
         for item, starts in begins.items():
             words, score, done = self.items[item], 0.0, -1
@@ -113,47 +128,49 @@ class ItemFinder:
         return found
 
 
-def item_finder(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
-                item_id: str = "item_id", item_text: str = "text") -> ItemFinder:
-    """Read the benchmark and weigh its words by their counts in all of ``docs``."""
+def item_finders(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
+                 item_id: str = "item_id", item_text: str = "text") -> list[ItemFinder]:
+    """Read the benchmark in parts and weigh its words by their counts in all of ``docs``."""
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).where("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MOST_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes; search for {MOST_BYTES} at a time")
+    return [_item_finder(docs, part, text_col) for part in in_parts(items, "text", MOST_BYTES)]
+
+
+def _item_finder(docs: DataFrame, items: DataFrame, text_col: str) -> ItemFinder:
     rows = sorted(items.collect(), key=lambda r: (r["id"] is None, r["id"] or 0, r["text"]))
-    texts = [[w for w in map(bare, r["text"].lower().split()) if w] for r in rows]
-    words = sorted({w for t in texts for w in t})
-    number = {w: i for i, w in enumerate(words)}
+    texts = pa.array([r["text"] for r in rows], pa.string())
+    number = {w: i for i, w in enumerate(sorted({w for several in texts_as_words(texts)[0] for w in several}))}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(words) + 1, np.int64)
+        total = np.zeros(len(number) + 1, np.int64)
         for batch in batches:
             for codes in word_codes(batch.column(0), number):
                 total += np.bincount(codes + 1, minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["code", "n"])
 
-    counts = np.zeros(len(words) + 1, np.int64)
+    counts = np.zeros(len(number) + 1, np.int64)  # the last entry is for words outside the benchmark
     for code, n in docs.select(text_col).mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n")).collect():
-        counts[code] = n
-    return ItemFinder([r["id"] for r in rows], [np.array([number[w] for w in t], np.int64) for t in texts],
-                      words, counts[1:], int(counts.sum()))
+        counts[code - 1] = n
+    return ItemFinder([r["id"] for r in rows], word_codes(texts, number), number, counts)
 
 
-def find_items(text: Column, finder: ItemFinder) -> Column:
-    """``item_id`` and ``score`` of each benchmark item found in each whole text.
+def find_items(text: Column, finders: list[ItemFinder]) -> Column:
+    """``item_id`` and ``score`` of each benchmark item found in each whole text; nothing in a null or empty one."""
 
-    Nothing is found in a null or empty text, and no item of fewer than three words is searched for.
-    """
+    def found_by(finder: ItemFinder) -> Column:
+        @F.arrow_udf("array<struct<item_id: long, score: double>>")
+        def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64())]))
+            for batch in batches:
+                yield pa.array([finder.find(codes) for codes in word_codes(batch, finder.number)], kind)
 
-    @F.arrow_udf("array<struct<item_id: long, score: double>>")
-    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64())]))
-        for batch in batches:
-            yield pa.array([finder.find(codes) for codes in word_codes(batch, finder.number)], kind)
+        return found(text)
 
-    return found(text)
+    return F.concat(*map(found_by, finders))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``doc_id, item_id, score``: each benchmark item found in each document."""
-    return docs.select(F.col(id_col).alias("doc_id"), F.inline(find_items(F.col("text"), item_finder(docs, benchmark))))
+    """``doc_id, item_id, score``: each benchmark item found in each document.
+
+    Every row is searched, and an item given by several rows is found once for each.
+    """
+    return docs.select(F.col(id_col).alias("doc_id"), F.inline(find_items(F.col("text"), item_finders(docs, benchmark))))

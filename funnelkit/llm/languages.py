@@ -8,13 +8,13 @@ language at each word. A text's language is the one with the highest mean.
 
 Training texts have one language each. Spans of them are shuffled into mixed
 text, which shows the model both the words and the changes. It is fitted on
-the Spark driver from at most about :data:`SAMPLE_TEXTS` texts a language and
-:data:`SAMPLE_WORDS` words of each; these two bounds hold at any corpus size.
+the Spark driver from about :data:`SAMPLE_TEXTS` different texts a language, at
+most twice as many, and :data:`SAMPLE_WORDS` words of each; these bounds hold at
+any corpus size, however often a text or an id repeats.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -28,12 +28,11 @@ from funnelkit.llm.common import BatchWords, in_runs, lower_words
 SAMPLE_TEXTS, SAMPLE_WORDS = 400, 150
 BUCKETS = 1 << 18
 UNKNOWN = "und"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letters(word: str) -> str:
     """The lower-case letters of a word; empty if it has none."""
-    return word if word.isalpha() else NOT_LETTERS.sub("", word)
+    return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
 def ngram_buckets(words: list[str]) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
@@ -52,10 +51,11 @@ def ngram_buckets(words: list[str]) -> tuple[list[tuple[np.ndarray, np.ndarray]]
     return found, starts
 
 
-def marginals(emission: np.ndarray, sizes: np.ndarray, change: np.ndarray) -> np.ndarray:
+def marginals(emission: np.ndarray, sizes: np.ndarray, change: np.ndarray, changes: np.ndarray | None = None) -> np.ndarray:
     """Probability of each label at each position, by forward-backward over all sequences side by side.
 
     ``emission`` (log scale) joins the sequences; each has at least one position.
+    The expected number of each change between neighbours is added to ``changes``.
     """
     order = np.argsort(-sizes, kind="stable")
     first, length = (np.cumsum(sizes) - sizes)[order], sizes[order]
@@ -72,6 +72,9 @@ def marginals(emission: np.ndarray, sizes: np.ndarray, change: np.ndarray) -> np
     behind = np.ones_like(ahead)
     for t, k in reversed(list(enumerate(live.tolist()))):
         at = first[:k] + t
+        if t and changes is not None:
+            pairs = out[at - 1][:, :, None] * step * (seen[at] * behind[:k])[:, None, :]
+            changes += (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
         both = out[at] * behind[:k]
         out[at] = both / both.sum(axis=1, keepdims=True)
         back = (behind[:k] * seen[at]) @ step.T
@@ -137,13 +140,11 @@ class LanguageModel:
         np.add.at(changes, (truth[:-1][inner[1:]], truth[1:][inner[1:]]), 1)
         for _ in range(epochs):
             emission = self.emissions(known)[word]
-            guess = marginals(emission, sizes, self.change)
+            expected = np.zeros((n, n))
+            guess = marginals(emission, sizes, self.change, expected)
             miss = np.stack([np.bincount(word, (right - guess)[:, k], len(known)) for k in range(n)], axis=1)
-            # Expected changes follow from the neighbours' marginals under the current transitions.
-            joint = guess[:-1][inner[1:], :, None] * np.exp(self.change) * guess[1:][inner[1:], None, :]
-            joint /= joint.sum(axis=(1, 2), keepdims=True)
             slopes = [np.stack([np.bincount(bucket, miss[owner, k], BUCKETS) for k in range(n)], axis=1),
-                      lists.T @ miss, changes - joint.sum(axis=0)]
+                      lists.T @ miss, changes - expected]
             for w, square, slope in zip(weights, squares, slopes):
                 slope = slope / len(word) - 1e-7 * w
                 square += slope ** 2
@@ -188,12 +189,13 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
     if not counts:
         return LanguageModel([])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE_TEXTS / n))])
-    chance = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003
+    chance = F.col("hash") / F.lit(2.0 ** 64) + 0.5
     words = F.split(F.lower(F.btrim("text")), r"\s+")
-    start = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.lit(1), F.size("words") - SAMPLE_WORDS)).cast("int") + 1
-    sample = rows.where(chance < F.element_at(share, F.col("lang"))).select("id", "lang", words.alias("words")) \
-        .select("id", "lang", F.slice("words", start, F.lit(SAMPLE_WORDS)).alias("words")).collect()
-    sample.sort(key=lambda r: (r["id"] is None, r["id"] or 0, r["words"]))
+    start = F.pmod("hash", F.greatest(F.lit(1), F.size("words") - SAMPLE_WORDS)).cast("int") + 1
+    sample = rows.withColumn("hash", F.xxhash64("id", "text")).where(chance < F.element_at(share, F.col("lang"))) \
+        .select("hash", "lang", words.alias("words")) \
+        .select("hash", "lang", F.slice("words", start, F.lit(SAMPLE_WORDS)).alias("words")) \
+        .dropDuplicates(["hash", "lang"]).orderBy("hash", "lang").limit(2 * SAMPLE_TEXTS * len(counts)).collect()
     return LanguageModel(sorted(counts)).fit([(r["lang"], [w for w in map(letters, r["words"]) if w]) for r in sample])
 
 

@@ -8,7 +8,7 @@ their UTF-8 bytes.
 
 No piece continues over the start of a word, so words are merged apart, each
 distinct word of a batch once. The result is compared with the sentencepiece
-library's before it is used.
+library's; where they differ, the library's ids are used and a warning says so.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 import struct
+import warnings
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -102,7 +103,8 @@ class MergeEncoder:
             for word, theirs in zip(run, self.library.encode(run, num_threads=1)):
                 own = self.merge(word)
                 if own != theirs and word:  # the library gives an empty text no ids, a last space has one
-                    raise ValueError(f"merging {word!r} gave {own}, the sentencepiece library {theirs}")
+                    warnings.warn(f"merging {word!r} gave {own}, the sentencepiece library {theirs}")
+                    own = theirs
                 out.append(struct.pack(f"<{len(own)}i", *own))
         return out
 

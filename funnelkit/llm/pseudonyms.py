@@ -29,7 +29,7 @@ FIRST_DAY, DAYS = date(1900, 1, 1), (date(2100, 1, 1) - date(1900, 1, 1)).days
 
 #: One alternative per kind; what looks alike but isn't valid stays as it is.
 PERSONAL = re.compile(r"""
-    (?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}\b)
+    (?P<email>(?u:(?<![\w.+-])[^\W_][\w.+-]*)@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}\b)
   | (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d))
   | (?P<date>(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?![\w/-]|\.\d))
   | (?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
@@ -46,6 +46,33 @@ COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58
 HINT = re.compile(r"@|\d[\d ().+/-]{5,}\d", re.ASCII)
 
 
+LETTERS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
+def _alike(char: str) -> str:
+    """Characters that may stand for ``char``: digits, letters of its case, or beyond ASCII those with nearby codes."""
+    near = (chr(c) for c in range(ord(char) & ~63, (ord(char) | 63) + 1)) if char.isalpha() else ()
+    return next((s for s in LETTERS if char in s), None) \
+        or "".join(c for c in near if c.isalpha() and c.islower() == char.islower() and not c.isascii()) or char
+
+
+@lru_cache(maxsize=1)
+def _days() -> tuple[dict[date, tuple[int, int]], dict[int, list[date]]]:
+    """All days of 1900 to 2099 by kind, and the kind and place of each.
+
+    Days of a kind have as many digits in their day and month and can be read
+    the same way round, so one may stand for another in any layout.
+    """
+    kinds: dict[int, list[date]] = {}
+    place = {}
+    for n in range(DAYS):
+        day = FIRST_DAY + timedelta(n)
+        kind = 2 * ((day.day > 9) + (day.day > 12)) + (day.month > 9)
+        place[day] = kind, len(kinds.setdefault(kind, []))
+        kinds[kind].append(day)
+    return place, kinds
+
+
 class Feistel:
     """A keyed permutation of 0 .. size-1 for any size."""
 
@@ -103,8 +130,7 @@ class Pseudonyms:
     def email(self, text: str) -> str:
         """The name before the @ changes letter for letter and digit for digit; the domain stays."""
         name, _, domain = text.partition("@")
-        kinds = [next((s for s in ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ") if c in s), c)
-                 for c in name]
+        kinds = [_alike(c) for c in name]
         places = self._mixed("email", [k.index(c) for k, c in zip(kinds, name)], [len(k) for k in kinds])
         return "".join(k[i] for k, i in zip(kinds, places)) + "@" + domain
 
@@ -114,25 +140,19 @@ class Pseudonyms:
 
     def date(self, text: str) -> str:
         """A day of 1900 to 2099; in dates that end in the year the day comes first unless only the month can."""
-        a, b, c = map(int, re.split("[./-]", text))
-        year_first, month_first = "-" in text, "-" not in text and b > 12
-        year, month, day = (a, b, c) if year_first else (c, a, b) if month_first else (c, b, a)
+        fields = re.split("[./-]", text)
+        a, b, c = map(int, fields)
+        order = "ymd" if "-" in text else "mdy" if b > 12 else "dmy"
+        found = dict(zip(order, (a, b, c)))
         try:
-            n = (date(year, month, day) - FIRST_DAY).days
-        except ValueError:
-            return text
-        if not 0 <= n < DAYS:
+            kind, place = _days()[0][date(found["y"], found["m"], found["d"])]
+        except (ValueError, KeyError):
             return text
-        while True:  # a month-first date must still read as one
-            n = self.feistel.permute("date", n, DAYS, self.back)
-            new = FIRST_DAY + timedelta(n)
-            if not month_first or new.day > 12:
-                break
-        if year_first:
-            return new.isoformat()
-        mark = "/" if "/" in text else "."
-        first, second = (new.month, new.day) if month_first else (new.day, new.month)
-        return f"{first:02d}{mark}{second:02d}{mark}{new.year}"
+        days = _days()[1][kind]
+        new = days[self.feistel.permute(f"date{kind}", place, len(days), self.back)]
+        parts = {"y": new.year, "m": new.month, "d": new.day}
+        mark = next(c for c in text if not c.isdigit())
+        return mark.join(f"{parts[o]:0{len(f)}d}" for o, f in zip(order, fields))
 
     def ssn(self, text: str) -> str:
         """Areas 001 to 665 and 667 to 899, groups from 01, serials from 0001."""

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.config import checkpoint_once
-from funnelkit.llm.common import write_and_reread
+from funnelkit.llm.common import join_by_key, write_and_reread
 from funnelkit.operators.graph import connected_components
 
 SEGMENTS, WIDTH, CHAIN = 8, 8, 5
@@ -137,15 +137,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3,
     """``doc_id, fp, component_id`` of each document.
 
     Documents belong together if a chain of links joins their fingerprints;
-    ``component_id`` is the smallest id among them. Texts without a word share
-    the fingerprint 0. Ids may repeat; a null id is never a component's.
+    ``component_id`` is the smallest id among them, whatever its type. Texts
+    without a word share the fingerprint 0. Ids may repeat; a null id is never
+    a component's while another document has one.
     """
     marked, _ = write_and_reread(docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), shingle).alias("fp")),
                                  "fingerprints")
-    prints = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    prints = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     joined = connected_components(link_fingerprints(marked.select("fp").distinct(), max_bits))
     firsts = joined.join(prints, F.col("vertex") == F.col("fp")).groupBy("component").agg(F.min("first_id").alias("joint_id"))
     joint = joined.join(firsts, "component").select(F.col("vertex").alias("fp"), "joint_id")
-    # Stored, so that the join below meets two plain tables and Spark can split a fingerprint that very many documents share.
-    ids = checkpoint_once(prints.join(joint, "fp", "left").select("fp", F.coalesce("joint_id", "first_id").alias("component_id")))
-    return marked.join(ids, "fp").select("doc_id", "fp", "component_id")
+    ids = checkpoint_once(prints.join(joint, "fp", "left").select("fp", "n", F.coalesce("joint_id", "first_id").alias("component_id")))
+    return join_by_key(marked, ids, "fp").select("doc_id", "fp", "component_id")

@@ -5,7 +5,9 @@ a unigram Viterbi search over word counts from the pages themselves; only the
 substrings of each distinct name are looked up in those counts, so neither
 table has to fit anywhere. Multinomial naive Bayes then weighs the words of
 host and path. It learns from URLs whose host has a word of
-:data:`UNWANTED`, and so also recognises hosts by the words around those.
+:data:`UNWANTED`, and so also recognises hosts by the words around those. A
+word counts against a URL only as far as it was seen more often with them than
+elsewhere; where nothing unwanted was seen, every URL is allowed.
 """
 
 from __future__ import annotations
@@ -25,12 +27,12 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Host words of sites that training data should not have: gambling, pills, adult pages, spam, trackers, malware.
 UNWANTED = ("casino", "poker", "bet", "bets", "betting", "jackpot", "slots", "pill", "pills", "viagra", "cialis", "adult",
             "porn", "xxx", "sex", "escort", "spam", "ads", "adserver", "track", "tracker", "malware", "warez", "torrent")
-#: Longest word that a name is split into.
-LONGEST_WORD = 20
+#: Longest word that a name is split into, and longest name that is split: a host part has no more letters.
+LONGEST_WORD, LONGEST_NAME = 20, 63
 #: Hashed words of the classifier; bounds what it keeps whatever the corpus size.
 BUCKETS = 1 << 18
-#: Count that each known word has in either class beyond those seen.
-SMOOTHING = 0.1
+#: Further times that each word counts as seen, shared by both classes as all words are.
+SMOOTHING = 5.0
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -69,12 +71,13 @@ def split_name(name: str, words: list[dict], total: int) -> list[str]:
 
 
 def segment_names(names: DataFrame, counts: DataFrame) -> DataFrame:
-    """``name, words`` for the distinct column ``name``, given ``word, n``."""
+    """``name, words`` for the distinct column ``name``, given ``word, n``; overlong names, which no host has, stay whole."""
     total = counts.agg(F.sum("n")).first()[0] or 1
-    parts = names.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start")) \
+    short = F.length("name") <= LONGEST_NAME
+    parts = names.where(short).select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start")) \
         .select("name", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - F.col("start") + 1))).alias("size")) \
         .select("name", (F.col("start") - 1).alias("start"), F.substring("name", F.col("start"), F.col("size")).alias("word"))
-    # A name of 63 letters, the most a host part may have, has 1,070 parts at most.
+    # A name of 63 letters has 1,070 parts at most.
     found = parts.join(counts, "word").groupBy("name").agg(F.collect_list(F.struct("start", "word", "n")).alias("found"))
 
     @F.arrow_udf("array<string>")
@@ -82,15 +85,17 @@ def segment_names(names: DataFrame, counts: DataFrame) -> DataFrame:
         for name, known in batches:
             yield pa.array([split_name(n, w, total) for n, w in zip(name.to_pylist(), known.to_pylist())], pa.list_(pa.string()))
 
-    return names.join(found, "name", "left").select("name", split("name", "found").alias("words"))
+    return names.where(short).join(found, "name", "left").select("name", split("name", "found").alias("words")) \
+        .union(names.where(~short).select("name", F.array("name")))
 
 
 def filter_urls(pages: DataFrame, block: Sequence[str], allow: Sequence[str], id_col: str = "page_id",
-                url_col: str = "url", html_col: str = "html") -> DataFrame:
+                url_col: str = "url", html_col: str = "html", listed: Sequence[str] = UNWANTED) -> DataFrame:
     """``page_id, host, path, rule, verdict, words`` for every page.
 
-    A rule decides where one fits; elsewhere the classifier does, and it
-    allows a URL without a host. Null and repeated rows are judged like others.
+    A rule decides where one fits; elsewhere the classifier does, which learns
+    from hosts with a word of ``listed``. It allows a URL without a host. Null
+    and repeated rows are judged like others.
     """
     host, path = host_and_path(F.coalesce(F.col(url_col), F.lit("")))
     urls, _ = write_and_reread(pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
@@ -116,18 +121,21 @@ def filter_urls(pages: DataFrame, block: Sequence[str], allow: Sequence[str], id
     judged = urls.join(words, "host", "left").withColumn("host_words", F.coalesce("host_words", F.array().cast("array<string>"))) \
         .withColumn("words", F.concat("host_words", path_words))
     judged, _ = write_and_reread(judged, "url-words")
-    unwanted = F.arrays_overlap("host_words", F.array(*map(F.lit, UNWANTED)))
+    unwanted = F.arrays_overlap("host_words", F.array(*map(F.lit, listed)))
     seen = judged.groupBy("host_words", path_words.alias("path_words")).agg(F.count("*").alias("n")) \
         .select(unwanted.alias("bad"), "n", F.explode(F.concat("host_words", "path_words")).alias("word")) \
         .groupBy("bad", F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).agg(F.sum("n").alias("n"))
     sums = np.zeros((2, BUCKETS))
     for bad, bucket, n in seen.collect():  # two rows a bucket at most
         sums[int(bad), bucket] += n
-    sums += SMOOTHING * (sums.sum(axis=0) > 0)
-    share = sums / np.maximum(sums.sum(axis=1, keepdims=True), SMOOTHING)
-    weight = np.log(np.where(share[1] > 0, share[1] / np.where(share[0] > 0, share[0], 1), 1))  # words never seen weigh nothing
+    classes = sums.sum(axis=1, keepdims=True)
+    if classes.all():
+        sums += SMOOTHING * classes / classes.sum()
+        weight = np.log(sums[1] / classes[1]) - np.log(sums[0] / classes[0])  # words never seen weigh nothing
+    else:
+        weight = np.zeros(BUCKETS)
     prior = judged.agg(F.count_if(unwanted), F.count("*")).first()
-    bias = math.log((prior[0] + 1) / (prior[1] - prior[0] + 1))
+    bias = math.log((prior[0] + 1) / (prior[1] - prior[0] + 1)) if prior[0] else -math.inf
 
     @F.arrow_udf("double")
     def lean(buckets: pa.Array) -> pa.Array:

@@ -21,9 +21,18 @@ def components(prints, most):
     return label
 
 
+def simhash_of(text):
+    """Count the votes for each bit one by one."""
+    from xxhash import xxh64
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    parts = [words[i:i + 3] for i in range(len(words) - 2)] or [words] * bool(words)
+    hashes = [xxh64(" ".join(p).encode(), 42).intdigest() for p in parts]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
 def test_near_duplicates_of_odd_texts(make_docs, odd_texts):
     got = simhash.near_duplicates(make_docs(odd_texts, first_id=5)).orderBy("doc_id").collect()
-    prints = [simhash.fingerprint_text(t) for t in odd_texts]
+    prints = [simhash_of(t) for t in odd_texts]
     assert [r["fp"] % 2**64 for r in got] == prints
     assert [r["component_id"] - 5 for r in got] == components(prints, 3)
 
@@ -71,6 +80,14 @@ def test_weights_and_repeated_keys(spark):
         shards.rendezvous_shard(F.col("k"), [1, 0])
 
 
+@pytest.mark.parametrize("end, start", [("\r", ""), ("\t", "\t"), ("\x0b", " \x0c"), ("  ", "")])
+def test_white_space_around_lines_changes_no_verdict(make_docs, end, start):
+    fragments = [" ".join(f"{c}{i}" for c in "abcdefgh") for i in range(20)]  # eight words each
+    prose = [x + "." for x in fragments]
+    rows = cleaning.judge_documents(make_docs(["\n".join(start + x + end for x in lines) for lines in (fragments, prose)])).orderBy("doc_id")
+    assert [r["kept"] for r in rows.collect()] == [False, True]
+
+
 def test_cleaning_measures_and_verdicts(make_docs, odd_texts):
     prose = "\n".join(f"This is sentence number {i} of a plain and simple article." for i in range(9))
     menu = "Home | News | Sport\nAbout us\nAccept cookies to go on.\n"
@@ -108,10 +125,33 @@ def test_edited_copies_of_a_benchmark_item_are_found(spark, make_docs):
     edited = [w if i % 8 else word() for i, w in enumerate(item)]
     texts = [" ".join(fill(50) + item + fill(50)), " ".join(fill(9) + edited + fill(9)), " ".join(w.upper() + "," for w in item),
              " ".join(fill(90)), " ".join(item[:12] + fill(90)), None, "", " ".join(item[:15] + ["-", "extra"] + item[15:])]
-    benchmark = spark.createDataFrame([(4, " ".join(item)), (5, None), (6, ""), (7, "too short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(4, " ".join(item)), (5, None), (6, ""), (7, "extra")], "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]): r["score"] for r in contamination.contaminated(make_docs(texts), benchmark).collect()}
     assert set(got) == {(0, 4), (1, 4), (2, 4), (7, 4)} and got[0, 4] == got[2, 4] == 1
     assert contamination.contaminated(make_docs(texts), benchmark.where("false")).count() == 0
+    assert contamination.contaminated(make_docs(texts).where("false"), benchmark).count() == 0
+
+
+def test_benchmark_items_without_spaces_and_of_few_words(spark, make_docs, monkeypatch):
+    """The texts are made up for the test."""
+    han, thai = "春天的花园里有很多红色的花和绿色的树", "แมวดำนอนอยู่บนหลังคาบ้านเก่า"
+    texts = ["前言。" + han + "。后记", "一个完全不同的句子在这里没有花", "x " + thai + " y", "the rarest zyzzyva", "the " * 3_000_000, "plain words only"]
+    items = spark.createDataFrame([(1, han), (2, thai), (3, "Zyzzyva"), (4, "the")], "item_id long, text string")
+    search = lambda: sorted((r["doc_id"], r["item_id"]) for r in contamination.contaminated(make_docs(texts), items).collect())
+    assert search() == [(0, 1), (2, 2), (3, 3)]
+    monkeypatch.setattr(contamination, "MOST_BYTES", 50)  # in parts
+    assert search() == [(0, 1), (2, 2), (3, 3)]
+
+
+def test_alignment_equals_a_full_table():
+    rng = np.random.default_rng(8)
+    for _ in range(200):
+        item, passage = rng.integers(0, 4, rng.integers(1, 9)), rng.integers(0, 4, rng.integers(1, 12))
+        table = np.zeros((len(item) + 1, len(passage) + 1))
+        for i, a in enumerate(item):
+            for j, b in enumerate(passage):
+                table[i + 1, j + 1] = max(0, table[i, j] + (2 if a == b else -1), table[i, j + 1] - 1, table[i + 1, j] - 1)
+        assert contamination.align(item, passage) == table.max() / (2 * len(item))
 
 
 def test_pseudonyms_keep_the_format_and_can_be_undone(make_docs):
@@ -131,6 +171,29 @@ def test_pseudonyms_keep_the_format_and_can_be_undone(make_docs):
     assert [r["text"] for r in new.select("doc_id", pseudonyms.restore(F.col("text"), b"key").alias("text")).orderBy("doc_id").collect()][0] == text
 
 
+def test_dates_are_linked_in_all_layouts_and_can_be_undone():
+    new, back = pseudonyms.Pseudonyms(b"key"), pseudonyms.Pseudonyms(b"key", back=True)
+    for n in range(0, pseudonyms.DAYS, 37):
+        day = pseudonyms.FIRST_DAY + pseudonyms.timedelta(n)
+        first, second = (day.month, day.day) if day.day > 12 else (day.day, day.month)  # month first where only that can be
+        layouts = [day.isoformat(), f"{first:02d}/{second:02d}/{day.year}", f"{first}/{second}/{day.year}", f"{day.day}.{day.month}.{day.year}"]
+        got = [new.replace(f"on {x}.")[3:-1] for x in layouts]
+        assert [back.replace(f"on {x}.")[3:-1] for x in got] == layouts and list(map(len, got)) == list(map(len, layouts))
+        as_day = pseudonyms.date.fromisoformat(got[0])
+        a, b, year = map(int, got[1].split("/"))
+        assert {year, a, b} == {as_day.year, as_day.month, as_day.day} and got[3] == f"{as_day.day}.{as_day.month}.{as_day.year}"
+        assert list(map(int, got[2].split("/"))) == [a, b, year]
+
+
+def test_email_names_with_any_letters_change():
+    """The addresses are made up for the test."""
+    new, back = pseudonyms.Pseudonyms(b"key"), pseudonyms.Pseudonyms(b"key", back=True)
+    for name in ("rené.dupont", "éa", "иван7", "李小龙", "Øre-2"):
+        got = new.replace(f"to {name}@mail.example.org!")
+        assert name not in got and got.endswith("@mail.example.org!") and back.replace(got) == f"to {name}@mail.example.org!"
+        assert len(got) == len(f"to {name}@mail.example.org!")
+
+
 @pytest.mark.parametrize("number", ["+1 (017) 555-0100", "+1 212-155-0100", "+12125550100", "+442079460958", "+10175550100", "+44 2079460958",
                                     "+49 30 123456", "+353 1 234 5678", "+33 (0)1 23 45 67 89", "+1 (212) 555-0100"])
 def test_phone_numbers_of_any_layout_change(number):
@@ -157,15 +220,33 @@ def test_marginals_equal_enumeration():
     rng = np.random.default_rng(4)
     sizes, change = np.array([3, 1, 5]), rng.normal(size=(2, 2))
     emission, got, at = rng.normal(size=(9, 2)), None, 0
-    got = languages.marginals(emission, sizes, change)
+    changes, expected = np.zeros((2, 2)), np.zeros((2, 2))
+    got = languages.marginals(emission, sizes, change, changes)
     for n in sizes:
+        total, pairs = 0, np.zeros((2, 2))
         want = np.zeros((n, 2))
         for path in product(range(2), repeat=int(n)):
             weight = np.exp(sum(emission[at + i, p] for i, p in enumerate(path)) + sum(change[a, b] for a, b in zip(path, path[1:])))
+            total += weight
             for i, p in enumerate(path):
                 want[i, p] += weight
+            for a, b in zip(path, path[1:]):
+                pairs[a, b] += weight
+        expected += pairs / total
         assert np.allclose(got[at:at + n], want / want.sum(axis=1, keepdims=True))
         at += n
+    assert np.allclose(changes, expected)
+
+
+def test_language_sample_is_bounded_and_texts_without_letters_have_none(spark, monkeypatch):
+    """One id, or none, on every row; one text on most."""
+    monkeypatch.setattr(languages, "SAMPLE_TEXTS", 20)
+    seen = []
+    monkeypatch.setattr(languages.LanguageModel, "fit", lambda model, samples: seen.append(samples) or model)
+    rows = [(None if i % 2 else 7, f"text {i if i % 3 else 0} und so", "de" if i % 5 else "en") for i in range(3000)]
+    languages.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert 10 <= len(seen[0]) <= 80
+    assert [languages.letters(w) for w in ("½", "²", "a1b", "café", "x_y", "٣")] == ["", "", "ab", "café", "xy", ""]
 
 
 def test_languages_of_held_out_and_mixed_texts(spark, sf_small):
@@ -195,3 +276,58 @@ def test_urls(spark):
     assert [tuple(got[i][c] for c in ("host", "path", "rule", "verdict")) for i in range(len(cases))] == [c[1:] for c in cases]
     assert got[6]["words"][:3] == ["www", "casino", "win"]
     assert urls.filter_urls(pages.where("false"), block, allow).count() == 0
+
+
+def judged(spark, names, **options):
+    pages = spark.createDataFrame([(i, n, None) for i, n in enumerate(names)], "page_id long, url string, html string")
+    return [r["verdict"] for r in urls.filter_urls(pages, [], [], **options).orderBy("page_id").collect()]
+
+
+def test_clean_sites_have_no_blocked_url(spark):
+    """Rare path words say nothing, whether or not something unwanted was seen elsewhere."""
+    clean = [f"http://garden.example.org/en/page/{i}" for i in range(1000)] + [f"http://garden.example.org/{w}/x" for w in ("oak", "elm", "ash", "fir", "yew")]
+    assert set(judged(spark, clean)) == {"allow"}
+    both = judged(spark, clean + [f"http://casino-win.example.org/play/{i}" for i in range(30)])
+    assert set(both[:1005]) == {"allow"} and set(both[1005:]) == {"block"}
+
+
+def test_hosts_are_found_by_the_words_around_a_hidden_one(spark):
+    """Half of the unwanted words are hidden from the labels; most of their hosts are found by the company they keep."""
+    rng = np.random.default_rng(9)
+    bad, good = ["bonus", "spin", "win", "lucky", "free"], ["garden", "school", "city", "news", "music", "river", "stone"]
+    listed, hidden = ["casino", "poker", "betting"], ["jackpot", "slots", "roulette"]
+    pair = lambda words: "-".join(rng.choice(words, 2, replace=False))
+    hosts = [(f"{w}-{pair(bad)}", kind) for kind, words in (("listed", listed), ("hidden", hidden)) for w in words * 12] \
+        + [(f"{rng.choice(good)}-{pair(good)}", "good") for _ in range(300)]
+    got = judged(spark, [f"http://{h}.example.org/en/{i}" for i, (h, _) in enumerate(hosts)], listed=listed)
+    share = {k: np.mean([v == "block" for v, (_, kind) in zip(got, hosts) if kind == k]) for k in ("listed", "hidden", "good")}
+    assert share["listed"] == 1 and share["hidden"] > 0.8 and share["good"] == 0
+
+
+def test_names_are_split_like_the_best_of_all_divisions():
+    from itertools import combinations
+    from math import log
+    counts, total = {"a": 50, "ab": 9, "b": 20, "bab": 4, "ba": 6, "abab": 2}, 91
+    cost = lambda w: log(counts[w] / total) if w in counts else log(10 / total) - len(w) * log(10)
+    for name in ("ab", "abab", "babba", "xab", "abxxba", "aabbabab"):
+        known = [{"start": i, "word": name[i:j], "n": counts[name[i:j]]} for i in range(len(name)) for j in range(i + 1, len(name) + 1) if name[i:j] in counts]
+        every = [[name[a:b] for a, b in zip((0, *cut), (*cut, len(name)))] for n in range(len(name)) for cut in combinations(range(1, len(name)), n)]
+        got = urls.split_name(name, known, total)
+        assert "".join(got) == name and abs(sum(map(cost, got)) - max(sum(map(cost, words)) for words in every)) < 1e-9
+
+
+def test_overlong_hosts_stay_whole(spark):
+    assert judged(spark, ["http://" + "ab" * 5000 + ".example.org/x", "http://good.example.org/x"]) == ["allow"] * 2
+
+
+def test_shards_are_the_best_draws(spark):
+    """The least of all draws, computed one shard at a time."""
+    key, weights = F.col("id"), [1.0, 2.0, 0.5]
+    one = [shards.rendezvous_shard(key, weights[:n + 1]).alias(f"s{n}") for n in range(3)]
+    for r in spark.range(500).select("id", *one).collect():
+        assert r["s0"] == 0 and r["s1"] in (0, 1) and r["s2"] in (r["s1"], 2)
+
+
+@pytest.mark.parametrize("work", [cleaning.judge_documents, languages.document_languages, simhash.near_duplicates, shards.shard_documents])
+def test_no_documents_give_no_rows(make_docs, work):
+    assert work(make_docs(["a"]).where("false")).count() == 0
