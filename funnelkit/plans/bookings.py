@@ -238,20 +238,24 @@ def _matched_billable(spark, root, start, end) -> DataFrame:
         "code", F.upper("collection_status"))
 
 
-def collection_report_from_matches(joined: DataFrame, chains: DataFrame) -> DataFrame:
-    """Collection buckets per family from billable reservations matched to collections."""
+def collection_counts(joined: DataFrame, chains: DataFrame, *by: str) -> DataFrame:
+    """Collection buckets per family, and the columns ``by``, from billable reservations matched to collections."""
     fam = bk.attach_family(joined, chains, default="NA", family_col="family_name")
-    agg = fam.groupBy("family_name").agg(*bk.collection_measures(F.col("code"), F.col("matched"), F.col("status")))
-    return agg.select("family_name", "orig_res", "pmlr", "c", "ns", "nc", "uc", "cs", "dp", "nf", "nr", "z",
-                      "code_6", "other", "non_pending", "pending",
-                      round_ratio("_unmatched", "orig_res", 100).alias("pct_pending"),
-                      round_ratio("pmlr", "orig_res", 100).alias("pct_paid"))
+    return fam.groupBy("family_name", *by).agg(*bk.collection_measures(F.col("code"), F.col("matched"), F.col("status")))
+
+
+def with_collection_rates(counts: DataFrame) -> DataFrame:
+    """The collections report from its counts."""
+    return counts.select("family_name", "orig_res", "pmlr", "c", "ns", "nc", "uc", "cs", "dp", "nf", "nr", "z",
+                         "code_6", "other", "non_pending", "pending",
+                         round_ratio("_unmatched", "orig_res", 100).alias("pct_pending"),
+                         round_ratio("pmlr", "orig_res", 100).alias("pct_paid"))
 
 
 def collections_report(spark: SparkSession, root: str, start: str = DEFAULT_PERIOD[0],
                        end: str = DEFAULT_PERIOD[1]) -> DataFrame:
     """Payment collection status per chain family for billable reservations departing in the period."""
-    return collection_report_from_matches(_matched_billable(spark, root, start, end), _chains(spark, root))
+    return with_collection_rates(collection_counts(_matched_billable(spark, root, start, end), _chains(spark, root)))
 
 
 def collection_buckets(spark: SparkSession, root: str, start: str = DEFAULT_PERIOD[0],

@@ -1,15 +1,17 @@
 """Loads and incremental tables: jobs whose result is a written table.
 
-Every job writes through :class:`funnelkit.sources.snapshots.VersionedTable`
-under a target folder (by default inside the shared storage folder named by
-``spark.checkpoint.dir``, one folder per source), so a rerun replaces data
-atomically, a stopped run resumes from its last commit, and nothing written
-earlier is deleted. Each job returns a DataFrame over what it committed.
+Every job writes partitioned tables (:mod:`funnelkit.sources.stored`) under a
+target folder, by default inside the shared storage folder named by
+``spark.checkpoint.dir``, one folder per source. Beside them it notes which
+shards it has loaded and a checksum of their rows, so a rerun replaces just
+what has changed and a stopped run goes on where it stopped. Each job returns a
+DataFrame over what it wrote.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,7 @@ from funnelkit.functions.params import session_id_param
 from funnelkit.operators import bookings as bk
 from funnelkit.operators.attribution import DEFAULT_LOOKBACK_SECONDS, last_non_direct
 from funnelkit.operators.events import HOUSEKEEPING_EVENTS, exclude_events, session_key
-from funnelkit.sources import tables
-from funnelkit.sources.snapshots import VersionedTable
+from funnelkit.sources import stored, tables
 
 
 def default_target(spark: SparkSession, job: str, source_root: str) -> str:
@@ -31,11 +32,6 @@ def default_target(spark: SparkSession, job: str, source_root: str) -> str:
     return f"{storage_root(spark)}/funnelkit/{job}/{tag}"
 
 
-def _distinct_values(df: DataFrame, col: str) -> list[str]:
-    """Distinct values of a low-cardinality column (shard dates, months) as a sorted list."""
-    return sorted(r[0] for r in df.select(col).distinct().collect())
-
-
 # --------------------------------------------------------------------------- prepared attribution table
 
 ATTRIBUTION_EVENTS_SCHEMA = T.StructType([
@@ -62,13 +58,22 @@ def attribution_events(events: DataFrame) -> DataFrame:
 
 def build_attribution_events(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
                              target: str | None = None) -> DataFrame:
-    """Write the prepared attribution table partitioned by shard date, replacing only the dates processed."""
-    events = tables.scan_event_shards(spark, root, start, end)
-    table = VersionedTable(spark, target or default_target(spark, "attribution_events", root), "event_date")
-    prepared = attribution_events(events)
-    dates = _distinct_values(events, "event_date")
-    table.commit(prepared, partitions=dates, info={"dates": len(dates)})
-    return table.read(ATTRIBUTION_EVENTS_SCHEMA).select(*ATTRIBUTION_EVENTS_SCHEMA.fieldNames())
+    """Write the prepared attribution table partitioned by shard date, and return it.
+
+    Only dates from ``start`` to ``end`` are processed, and of these only the
+    ones whose events changed since they were last written. Events without a
+    shard date have a partition of their own.
+    """
+    base = target or default_target(spark, "attribution_events", root)
+    prepared = attribution_events(tables.scan_event_shards(spark, root, start, end))
+    held = stored.loaded_shards(spark, f"{base}/shards")
+    found = stored.shard_contents(prepared, F.lit(True))
+    gone = [d for d in held if d not in found and d is not None and (start or d) <= d <= (end or d)]
+    changed = [d for d in found if held.get(d) != found[d]]
+    if changed or gone:
+        stored.replace_partitions(prepared.where(stored.is_one_of(F.col("event_date"), changed)), f"{base}/events", "event_date", gone)
+        stored.note_shards(spark, f"{base}/shards", {d: n for d, n in (held | found).items() if d not in gone})
+    return stored.read_stored(spark, f"{base}/events", ATTRIBUTION_EVENTS_SCHEMA)
 
 
 def prepared_sessions(prepared: DataFrame, start: str, end: str,
@@ -97,68 +102,74 @@ def prepared_sessions(prepared: DataFrame, start: str, end: str,
 
 def prepared_session_attribution(spark: SparkSession, root: str, start: str = "20240101", end: str = "20240131",
                                  target: str | None = None) -> DataFrame:
-    """One month of attributed sessions, read back from the written attribution table."""
-    return prepared_sessions(build_attribution_events(spark, root, target=target), start, end)
+    """One month of attributed sessions, read from the written attribution table.
+
+    Dates of the month that are missing there, or whose events have changed, are written first.
+    """
+    return prepared_sessions(build_attribution_events(spark, root, start, end, target), start, end)
 
 
 # --------------------------------------------------------------------------- web event ingest
 
-LOAD_COUNTS = T.StructType([
-    T.StructField("event_date", T.StringType()), T.StructField("rows_read", T.LongType()),
-    T.StructField("rows_written", T.LongType()), T.StructField("rows_quarantined", T.LongType()),
-])
-QUARANTINE = T.StructType(schemas.WEB_EVENTS.fields + [T.StructField("reason", T.StringType())])
+QUARANTINE = T.StructType([*schemas.WEB_EVENTS.fields, T.StructField("reason", T.StringType()), T.StructField("shard", T.StringType())])
+
+
+def _valid_date() -> F.Column:
+    date = F.col("event_date")
+    return F.coalesce((F.length(date) == 8) & F.try_to_date(date, "yyyyMMdd").isNotNull(), F.lit(False))
 
 
 def _invalid_reason() -> F.Column:
-    date_ok = (F.length("event_date") == 8) & F.try_to_date(F.col("event_date"), "yyyyMMdd").isNotNull()
-    return (F.when(~F.coalesce(date_ok, F.lit(False)), F.lit("invalid event_date"))
+    return (F.when(~_valid_date(), F.lit("invalid event_date"))
             .when(F.col("event_timestamp").isNull(), F.lit("missing event_timestamp"))
             .when(F.col("event_name").isNull() | (F.col("event_name") == ""), F.lit("missing event_name")))
 
 
-def ingest_web_events(spark: SparkSession, root: str, target: str | None = None,
-                      dates_per_commit: int = 31) -> DataFrame:
+def ingest_web_events(spark: SparkSession, root: str, target: str | None = None, dates_per_step: int = 31) -> DataFrame:
     """Load event shards into a date-partitioned table, dropping exact repeats.
 
-    Invalid rows go to a quarantine table with a reason. Shards are committed
-    in groups of ``dates_per_commit`` dates. A shard date is skipped while it
-    has as many rows as when it was last committed, so a stopped run resumes,
-    a rerun leaves the table as it is, and a shard that gained rows replaces
-    its earlier load. Returns load counts per shard date of the input.
+    Invalid rows go to a quarantine table with a reason, those without a valid
+    date to a partition ``invalid``. Shards are loaded in ascending order, up to
+    ``dates_per_step`` at a time, and skipped while their rows are those last
+    loaded: a stopped run resumes, a rerun changes nothing, and a shard that
+    was replaced is loaded again. A date that is gone from the source stays
+    loaded. Returns load counts per shard date of the input.
     """
     base = target or default_target(spark, "web_events", root)
-    table = VersionedTable(spark, f"{base}/events", "event_date")
-    quarantine = VersionedTable(spark, f"{base}/quarantine", "event_date")
-    counts_log = VersionedTable(spark, f"{base}/load_counts", "event_date")
     source = spark.read.schema(schemas.WEB_EVENTS).parquet(tables.table_path(root, "web_events"))
-    done = dict(counts_log.read(LOAD_COUNTS).select("event_date", "rows_read").collect()) if counts_log.exists() else {}
-    found = source.groupBy("event_date").count().collect()
-    todo = sorted(d for d, n in found if done.get(d) != n)
-    for i in range(0, len(todo), dates_per_commit):
-        batch = todo[i:i + dates_per_commit]
-        rows = source.where(F.col("event_date").isin(batch)).withColumn("_reason", _invalid_reason())
-        valid = rows.where(F.col("_reason").isNull()).drop("_reason").dropDuplicates()
-        version = table.commit(valid, partitions=batch)
-        bad = rows.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-        quarantine.commit(bad, partitions=batch)
-        written = (spark.read.schema(schemas.WEB_EVENTS).parquet(table.version_path(version))
-                   .groupBy("event_date").agg(F.count(F.lit(1)).alias("rows_written")))
-        read = rows.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows_read"),
-                                              F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined"))
-        counts = (read.join(written, "event_date", "left")
-                  .select("event_date", "rows_read", F.coalesce("rows_written", F.lit(0)).alias("rows_written"),
-                          "rows_quarantined"))
-        counts_log.commit(counts, partitions=batch, info={"dates": batch})
-    counts = counts_log.read(LOAD_COUNTS)
-    return counts.select("event_date", "rows_read", "rows_written",
-                         (F.col("rows_read") - F.col("rows_written") - F.col("rows_quarantined"))
-                         .alias("duplicates_dropped"), "rows_quarantined")
+    rows = source.withColumn("reason", _invalid_reason()).withColumn("shard", F.when(_valid_date(), F.col("event_date")).otherwise("invalid"))
+    found = stored.shard_contents(source, _invalid_reason().isNull())
+    held = {d: n for d, n in stored.loaded_shards(spark, f"{base}/shards").items() if d in found}
+    changed = [d for d in found if held.get(d) != found[d]]
+    dated = {r[0] for r in spark.createDataFrame([(d,) for d in found], "event_date string").where(_valid_date()).collect()}
+    steps = [d for d in stored.in_date_order(changed) if d in dated]
+    steps = [steps[i:i + dates_per_step] for i in range(0, len(steps), dates_per_step)]
+    if set(changed) - dated:  # rows without a valid date are loaded together
+        steps.append([d for d in found if d not in dated])
+    for step in steps:
+        shards = [d if d in dated else "invalid" for d in step]
+        loaded = rows.where(F.col("shard").isin(shards))
+        stored.replace_partitions(loaded.where("reason is null").drop("reason", "shard").dropDuplicates(), f"{base}/events", "event_date",
+                                  [d for d in step if d in dated and not found[d][2]])
+        stored.replace_partitions(loaded.where("reason is not null"), f"{base}/quarantine", "shard",
+                                  [d for d in step if d in dated and found[d][2] == found[d][0]])
+        held |= {d: found[d] for d in step}
+        stored.note_shards(spark, f"{base}/shards", held)
+    written = read_ingested_events(spark, base).groupBy("event_date").agg(F.count("*").alias("rows_written"))
+    counts = stored.read_stored(spark, f"{base}/shards", stored.SHARDS).join(written, "event_date", "left")
+    n = F.coalesce("rows_written", F.lit(0))
+    return counts.select("event_date", F.col("rows").alias("rows_read"), n.alias("rows_written"),
+                         (F.col("kept") - n).alias("duplicates_dropped"), (F.col("rows") - F.col("kept")).alias("rows_quarantined"))
 
 
 def read_ingested_events(spark: SparkSession, target: str) -> DataFrame:
     """The loaded event table written by :func:`ingest_web_events`."""
-    return VersionedTable(spark, f"{target}/events", "event_date").read(schemas.WEB_EVENTS)
+    return stored.read_stored(spark, f"{target}/events", schemas.WEB_EVENTS)
+
+
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """The rows that :func:`ingest_web_events` set aside, each with its reason."""
+    return stored.read_stored(spark, f"{target}/quarantine", QUARANTINE)
 
 
 # --------------------------------------------------------------------------- booking table copy
@@ -166,49 +177,66 @@ def read_ingested_events(spark: SparkSession, target: str) -> DataFrame:
 BOOKING_TABLES = ("reservations", "booking_orders", "orderaddresses", "collections", "hotel_chains")
 
 
-def ingest_booking_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def ingest_booking_tables(spark: SparkSession, root: str, target: str | None = None, prefix: str = "loaded_") -> DataFrame:
     """Copy the five booking tables with declared schemas; rows with a NULL first column are quarantined.
 
     Reservations are partitioned by departure month (``yyyy-MM``; NULL
-    departures in their own partition). Every run publishes each table as a
-    new whole-table version, so readers switch atomically.
+    departures in their own partition). Every run writes a new copy and then
+    turns the catalog's views ``<prefix><table>`` to it, so readers of a view see
+    either the old copy or the new one. Earlier copies may be deleted once
+    nobody reads them any more.
     """
     base = target or default_target(spark, "booking_tables", root)
+    copy = f"{base}/{uuid.uuid4().hex}"
     results = []
     for name in BOOKING_TABLES:
-        schema = schemas.TABLES[name]
-        key = schema.fieldNames()[0]
+        key = schemas.TABLES[name].fieldNames()[0]
         df = tables.read_table(spark, root, name)
-        part = None
+        rows = df.where(F.col(key).isNotNull())
         if name == "reservations":
-            df = df.withColumn("departure_month", F.date_format("departuredate", "yyyy-MM"))
-            part = "departure_month"
-        good = df.where(F.col(key).isNotNull())
-        bad = df.where(F.col(key).isNull()).withColumn("reason", F.lit(f"missing {key}"))
-        table = VersionedTable(spark, f"{base}/{name}", part)
-        table.commit(good)
-        VersionedTable(spark, f"{base}/{name}_quarantine").commit(bad)
+            month = F.date_format("departuredate", "yyyy-MM")
+            rows.withColumn("departure_month", month).hint("rebalance", "departure_month") \
+                .write.partitionBy("departure_month").parquet(f"{copy}/{name}")
+        else:
+            rows.write.parquet(f"{copy}/{name}")
+        df.where(F.col(key).isNull()).withColumn("reason", F.lit(f"missing {key}")).write.parquet(f"{copy}/{name}_quarantine")
         # Counted on the source in one pass: every row with a key is written.
-        c = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(key).isNull()).alias("bad")).collect()[0]
-        results.append((name, c.n, c.n - c.bad))
+        n, bad = df.agg(F.count("*"), F.count_if(F.col(key).isNull())).first()
+        results.append((name, n, n - bad))
+    for name in BOOKING_TABLES:
+        spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS SELECT * FROM parquet.`{copy}/{name}`")
     return spark.createDataFrame(results, "table_name string, rows_read bigint, rows_written bigint")
 
 
 # --------------------------------------------------------------------------- current reservation state
 
-def reservations_current(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Merge reservation versions into a current-state table keyed by ``resid``.
+#: Parts of the current-state tables; a merge rewrites only those that it touches.
+BUCKETS = 64
+CURRENT_RESERVATIONS = T.StructType([*schemas.RESERVATIONS.fields, T.StructField("bucket", T.StringType())])
 
-    The merge keeps, per ``resid``, the greatest ``updated_at`` and then the
-    greatest status (NULL lowest) over the held state and the input, so
-    merging the same input again changes nothing.
+
+def merge_reservations(spark: SparkSession, path: str, incoming: DataFrame) -> None:
+    """Merge reservation versions into the current-state table at ``path``, keyed by ``resid``.
+
+    The greatest ``updated_at`` and then the greatest status (NULL lowest) wins,
+    in whatever order versions arrive, so merging rows again changes nothing.
+    Only the parts of the table that change are written.
     """
-    table = VersionedTable(spark, target or default_target(spark, "reservations_current", root))
-    incoming = tables.reservations(spark, root)
-    held = table.read(schemas.RESERVATIONS) if table.exists() else None
-    merged_input = incoming if held is None else held.unionByName(incoming)
-    table.commit(bk.latest_versions(merged_input))
-    return table.read(schemas.RESERVATIONS)
+    incoming = incoming.withColumn("bucket", F.coalesce(F.pmod("resid", F.lit(BUCKETS)), F.lit(0)).cast("string"))
+    held = stored.read_stored(spark, path, CURRENT_RESERVATIONS)
+    merged = bk.latest_versions(held.join(incoming.select("bucket").distinct(), "bucket", "left_semi").unionByName(incoming))
+    version = F.xxhash64(*schemas.RESERVATIONS.fieldNames()).alias("version")
+    changed = merged.select("bucket", version).join(held.select("bucket", version), ["bucket", "version"], "left_anti")
+    changed = [r[0] for r in changed.select("bucket").distinct().collect()]
+    if changed:
+        stored.replace_partitions(merged.where(F.col("bucket").isin(changed)), path, "bucket")
+
+
+def reservations_current(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge reservation versions into a current-state table keyed by ``resid``, and return it."""
+    path = target or default_target(spark, "reservations_current", root)
+    merge_reservations(spark, path, tables.reservations(spark, root))
+    return stored.read_stored(spark, path, CURRENT_RESERVATIONS).drop("bucket")
 
 
 # --------------------------------------------------------------------------- incremental session facts
@@ -217,75 +245,63 @@ SESSION_FACTS = T.StructType(
     [T.StructField("user_pseudo_id", T.StringType()), T.StructField("ga_session_id", T.LongType())]
     + [T.StructField(c, T.LongType()) for c in ("first_ts", "last_ts", "events", "page_views", "purchases")]
     + [T.StructField(c, T.StringType()) for c in ("first_event_date", "last_event_date", "sid_day")])
+SHARD_SESSIONS = T.StructType([*SESSION_FACTS.fields, T.StructField("event_date", T.StringType())])
 
 
-def _sid_day() -> F.Column:
-    """Session start day as epoch-day text (independent of the session time zone)."""
-    return F.floor(F.col("ga_session_id") / F.lit(86400)).cast("string")
-
-
-def _session_partials(events: DataFrame) -> DataFrame:
-    sid = session_id_param()
-    rows = (events.select("user_pseudo_id", sid.alias("ga_session_id"), "event_date", "event_timestamp",
-                          "event_name")
-            .where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()))
-    return rows.groupBy("user_pseudo_id", "ga_session_id").agg(
+def shard_sessions(events: DataFrame) -> DataFrame:
+    """What each shard date says about its sessions; ``sid_day`` is the day that the session began, from its id."""
+    rows = events.select("user_pseudo_id", session_id_param().alias("ga_session_id"), "event_date", "event_timestamp", "event_name") \
+        .where(F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull())
+    return rows.groupBy("user_pseudo_id", "ga_session_id", "event_date").agg(
         F.min("event_timestamp").alias("first_ts"), F.max("event_timestamp").alias("last_ts"),
-        F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_name") == "page_view").alias("page_views"),
-        F.count_if(F.col("event_name") == "purchase").alias("purchases"),
-        F.min("event_date").alias("first_event_date"), F.max("event_date").alias("last_event_date"))
+        F.count("*").alias("events"), F.count_if(F.col("event_name") == "page_view").alias("page_views"),
+        F.count_if(F.col("event_name") == "purchase").alias("purchases")).withColumns({
+            "first_event_date": F.col("event_date"), "last_event_date": F.col("event_date"),
+            "sid_day": F.floor(F.col("ga_session_id") / F.lit(86400)).cast("string")}).select(*SHARD_SESSIONS.fieldNames())
 
 
-def merge_session_facts(held: DataFrame, partials: DataFrame) -> DataFrame:
-    """Combine two session fact sets (associative, so shards merge in any grouping)."""
-    both = held.select(*SESSION_FACTS.fieldNames()[:-1]).unionByName(partials)
-    return (both.groupBy("user_pseudo_id", "ga_session_id").agg(
+def merge_sessions(parts: DataFrame) -> DataFrame:
+    """One row per session from its parts in different shards."""
+    return parts.groupBy("user_pseudo_id", "ga_session_id", "sid_day").agg(
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
-        F.sum("events").cast("bigint").alias("events"), F.sum("page_views").cast("bigint").alias("page_views"),
-        F.sum("purchases").cast("bigint").alias("purchases"),
-        F.min("first_event_date").alias("first_event_date"), F.max("last_event_date").alias("last_event_date"))
-        .withColumn("sid_day", _sid_day()))
+        *[F.sum(c).alias(c) for c in ("events", "page_views", "purchases")],
+        F.min("first_event_date").alias("first_event_date"), F.max("last_event_date").alias("last_event_date")) \
+        .select(*SESSION_FACTS.fieldNames())
 
 
-def session_facts_incremental(spark: SparkSession, root: str, target: str | None = None,
-                              dates_per_step: int = 1) -> DataFrame:
-    """Maintain session facts as shards land, one new shard date per merge, in ascending order.
+def session_facts_incremental(spark: SparkSession, root: str, target: str | None = None, dates_per_step: int = 31) -> DataFrame:
+    """Maintain session facts as shards land, in ascending order and up to ``dates_per_step`` at a time.
 
-    A long backfill may take more dates at once with ``dates_per_step``; the
-    facts are the same.
-
-    The fact table is partitioned by the session's start day (from its id),
-    so merging a shard rewrites only the start days its sessions touch: a
-    late row or a session crossing midnight revises an existing row instead
-    of adding one. Processed shard dates are recorded with their row counts in
-    each commit, so a stopped run resumes after the last completed shard.
-
-    Merging a shard again would count its old rows twice. When the row count
-    of a processed date has changed, the start days that the shard touches,
-    or touched before, are therefore rebuilt from all events of processed dates.
+    What each shard says about its sessions is kept in a table of its own. When
+    a shard is new or its rows have changed, its part there is replaced, and the
+    sessions that began on the same days as any of its own, now or before, are
+    put together again from all their parts. So a late row or a session across
+    midnight revises a row instead of adding one, and no event is read twice. A
+    stopped run resumes after the last finished step.
     """
-    table = VersionedTable(spark, target or default_target(spark, "session_facts", root), "sid_day")
-    events = tables.web_events(spark, root)
-    done = {}
-    for info in table.infos():
-        done.update(info.get("rows") or dict.fromkeys(info.get("dates", [])))  # older commits have no counts
-    found = dict(sorted(tuple(r) for r in events.groupBy("event_date").count().collect()))
-    changed = {d: n for d, n in found.items() if d in done and done[d] != n}
-    if changed:
-        date = F.col("event_date")
-        now = _session_partials(events.where(date.isin(list(changed)))).select(_sid_day().alias("sid_day"))
-        span = [F.lit(d).between(F.col("first_event_date"), F.col("last_event_date")) for d in changed]
-        before = table.read(SESSION_FACTS).where(F.array_contains(F.array(*span), True)).select("sid_day")
-        touched = _distinct_values(now.unionByName(before), "sid_day")
-        rebuilt = _session_partials(events.where(date.isin(list(done)))).withColumn("sid_day", _sid_day())
-        table.commit(rebuilt.where(F.col("sid_day").isin(touched)), partitions=touched, info={"rows": changed})
-    todo = [d for d in found if d not in done]
-    for i in range(0, len(todo), dates_per_step):
-        step = todo[i:i + dates_per_step]
-        partials = _session_partials(events.where(F.col("event_date").isin(step))).persist()
-        touched = _distinct_values(partials.withColumn("sid_day", _sid_day()), "sid_day")
-        held = table.read(SESSION_FACTS, partitions=touched)
-        merged = merge_session_facts(held, partials)
-        table.commit(merged, partitions=touched, info={"rows": {d: found[d] for d in step}})
-        partials.unpersist()
-    return table.read(SESSION_FACTS).drop("sid_day")
+    base = target or default_target(spark, "session_facts", root)
+    parts_path, facts_path = f"{base}/parts", f"{base}/sessions"
+    read_parts = lambda: stored.read_stored(spark, parts_path, SHARD_SESSIONS)
+    columns = ["event_date", "user_pseudo_id", "event_timestamp", "event_name", "event_params"]
+    events = tables.web_events(spark, root).select(*columns)
+    usable = F.col("user_pseudo_id").isNotNull() & session_id_param().isNotNull()
+    found = stored.shard_contents(events, usable)
+    held = stored.loaded_shards(spark, f"{base}/shards")
+    changed = stored.in_date_order(d for d in held.keys() | found.keys() if held.get(d) != found.get(d))
+    for i in range(0, len(changed), dates_per_step):
+        step = changed[i:i + dates_per_step]
+        date, day = F.col("event_date"), F.col("sid_day")
+        # The facts still tell which days the step's shards touched before; after a stop in between, the parts no longer do.
+        spans = [F.col("first_event_date").isNull() if d is None else F.lit(d).between(F.col("first_event_date"), F.col("last_event_date"))
+                 for d in step]
+        before = stored.read_stored(spark, facts_path, SESSION_FACTS).where(F.exists(F.array(*spans), lambda x: x)).select(day)
+        before = [r[0] for r in before.distinct().collect()]
+        stored.replace_partitions(shard_sessions(events.where(stored.is_one_of(date, step))), parts_path, "event_date",
+                                  [d or "__HIVE_DEFAULT_PARTITION__" for d in step if not found.get(d, (0, "", 0))[2]])
+        now = [r[0] for r in read_parts().where(stored.is_one_of(date, step)).select(day).distinct().collect()]
+        merged = merge_sessions(read_parts().where(day.isin(sorted({*before, *now}))))
+        left = {r[0] for r in merged.select(day).distinct().collect()} if before else set(now)
+        stored.replace_partitions(merged, facts_path, "sid_day", {*before, *now} - left)
+        held = {d: n for d, n in held.items() if d not in step} | {d: found[d] for d in step if d in found}
+        stored.note_shards(spark, f"{base}/shards", held)
+    return stored.read_stored(spark, facts_path, SESSION_FACTS).drop("sid_day")

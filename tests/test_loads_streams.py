@@ -38,31 +38,6 @@ def test_event_ingest_counts_add_up_and_rerun_is_a_no_op(spark, odd_dir, tmp_pat
     assert loads.read_ingested_events(spark, target).count() == totals.rows_written
 
 
-def test_incremental_session_facts_equal_one_batch_aggregate(spark, odd_dir, tmp_path):
-    got = loads.session_facts_incremental(spark, odd_dir, str(tmp_path / "facts"), dates_per_step=7)
-    events = tables.web_events(spark, odd_dir)
-    want = loads._session_partials(events)
-    cols = ["user_pseudo_id", "ga_session_id", "first_ts", "last_ts", "events", "page_views", "purchases",
-            "first_event_date", "last_event_date"]
-    assert _rows(got.select(*cols)) == _rows(want.select(*cols))
-
-
-def test_session_facts_follow_shards_that_change(spark, sf_tiny, tmp_path):
-    """Rows reach a merged date late, a new date lands with them, and later rows go again."""
-    dates = ("20240110", "20240111", "20240112")
-    events = tables.web_events(spark, sf_tiny).where(F.col("event_date").isin(*dates)).persist()
-    late = (F.col("event_date") == dates[1]) & (F.xxhash64("user_pseudo_id", "event_timestamp") % 3 == 0)
-    first = events.where(~late & (F.col("event_date") != dates[2]))
-    assert first.count() and events.where(late).count() and events.where(F.col("event_date") == dates[2]).count()
-    for i, rows in enumerate((first, events, events.where(~late))):
-        root = str(tmp_path / f"source{i}")
-        rows.write.parquet(f"{root}/web_events.parquet")
-        got = loads.session_facts_incremental(spark, root, str(tmp_path / "facts"))
-        want = loads._session_partials(rows)
-        assert _rows(got.select(*want.columns)) == _rows(want)
-    events.unpersist()
-
-
 def test_stream_event_ingest_is_exactly_once_across_restarts(spark, sf_tiny, tmp_path):
     target = str(tmp_path / "stream")
     first = jobs.stream_event_ingest(spark, sf_tiny, target)
