@@ -54,12 +54,13 @@ def ngram_buckets(words: list[str]) -> tuple[list[tuple[np.ndarray, np.ndarray]]
 def marginals(emission: np.ndarray, sizes: np.ndarray, change: np.ndarray, changes: np.ndarray | None = None) -> np.ndarray:
     """Probability of each label at each position, by forward-backward over all sequences side by side.
 
-    ``emission`` (log scale) joins the sequences; each has at least one position.
+    ``emission`` (log scale) joins the sequences; each has at least one position. It is overwritten, which saves memory.
     The expected number of each change between neighbours is added to ``changes``.
     """
     order = np.argsort(-sizes, kind="stable")
     first, length = (np.cumsum(sizes) - sizes)[order], sizes[order]
-    seen = np.exp(emission - emission.max(axis=1, keepdims=True))
+    emission -= emission.max(axis=1, keepdims=True)
+    seen = np.exp(emission, out=emission)
     step = np.exp(change - change.max())
     out = np.empty_like(seen)
     live = np.searchsorted(-length, -np.arange(length[0]), side="left")  # sequences longer than t
@@ -205,7 +206,7 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<lang: string, score: double>")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield in_runs(batch, lambda texts: text_languages(model, texts))
+            yield in_runs(batch, lambda texts: text_languages(model, texts), 3000)
 
     return predicted(text).alias("predicted")
 

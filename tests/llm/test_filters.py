@@ -221,7 +221,7 @@ def test_marginals_equal_enumeration():
     sizes, change = np.array([3, 1, 5]), rng.normal(size=(2, 2))
     emission, got, at = rng.normal(size=(9, 2)), None, 0
     changes, expected = np.zeros((2, 2)), np.zeros((2, 2))
-    got = languages.marginals(emission, sizes, change, changes)
+    got = languages.marginals(emission.copy(), sizes, change, changes)
     for n in sizes:
         total, pairs = 0, np.zeros((2, 2))
         want = np.zeros((n, 2))
