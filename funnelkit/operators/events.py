@@ -77,6 +77,17 @@ def purchase_events(events: DataFrame) -> DataFrame:
                     F.col("event_value_in_usd").alias("value_usd")))
 
 
+def distinct_purchases(events: DataFrame) -> DataFrame:
+    """Purchases with a positive USD value and a user, each once however often it was sent.
+
+    Rows of one user, time and transaction are one purchase, worth their
+    greatest ``value`` and in the smallest session id among them.
+    """
+    rows = events.where((F.col("event_name") == "purchase") & (F.col("event_value_in_usd") > 0) & F.col("user_pseudo_id").isNotNull())
+    return (rows.groupBy("user_pseudo_id", "event_timestamp", F.col("ecommerce.transaction_id").alias("transaction_id"))
+            .agg(F.max("event_value_in_usd").alias("value"), F.min(session_id_param()).alias("ga_session_id")))
+
+
 def collected_touch(fields: dict[str, Column], null_when_all_null: tuple[str, ...] | None = None) -> Column:
     """Bundle touch fields into one struct; NULL when the tested fields are all NULL.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.config import checkpoint_once
 from funnelkit.functions.exact import exact_money_sum, fixed_point, fixed_point_to_decimal, round_ratio
-from funnelkit.operators.events import ORDER_COLUMNS
+from funnelkit.operators.events import ORDER_COLUMNS, distinct_purchases
 from funnelkit.operators.ranking import quantile_limits
 from funnelkit.operators.sequences import consecutive_pairs, group_ends
 from funnelkit.plans.paths import session_pages, user_identity_stitching
@@ -98,10 +98,7 @@ def buyer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     A purchase sent twice (same device, time and transaction) counts once, at
     its greatest value. A score tells how many fifths of the buyers are below.
     """
-    events = tables.web_events(spark, root).where(
-        "event_name = 'purchase' and event_value_in_usd > 0 and user_pseudo_id is not null")
-    purchases = (events.groupBy("user_pseudo_id", "event_timestamp", "ecommerce.transaction_id")
-                 .agg(F.max("event_value_in_usd").alias("value")))
+    purchases = distinct_purchases(tables.web_events(spark, root))
     identities = user_identity_stitching(spark, root).select("user_pseudo_id", "identity_id")
     buyers = checkpoint_once(purchases.join(identities, "user_pseudo_id").groupBy("identity_id").agg(
         F.max("event_timestamp").alias("last_purchase"), F.count("*").alias("purchases"),

@@ -92,20 +92,40 @@ def _nights(first: str | None = None, last: str | None = None) -> Column:
     return F.explode(F.when(start <= end, F.sequence(start, end)))
 
 
+def _occupied_nights(spark: SparkSession, root: str) -> DataFrame:
+    """One row per booking and night: ``propertycode``, ``arrival``, ``night`` and ``usd``, an equal share of the booking."""
+    stays = _booking_usd(_stays(_current(spark, root)), spark, root)
+    return stays.select("propertycode", _day("arrivaldate").alias("arrival"), (F.col("usd") / bk.nights()).alias("usd"),
+                        _nights().alias("night"))
+
+
 def stay_night_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Occupied rooms, arrivals, room revenue and average daily rate per property and night.
 
     A booking earns the same on each of its nights. Bookings that can't be
     converted to dollars count as rooms only.
     """
-    stays = _booking_usd(_stays(_current(spark, root)), spark, root)
-    nights = stays.select("propertycode", _day("arrivaldate").alias("arrival"), (F.col("usd") / bk.nights()).alias("usd"),
-                          _nights().alias("night"))
-    return nights.groupBy("propertycode", "night").agg(
+    return _occupied_nights(spark, root).groupBy("propertycode", "night").agg(
         F.count("*").alias("rooms"), F.count_if(F.col("night") == F.col("arrival")).alias("arrivals"),
         F.sum("usd").alias("revenue_usd"), F.avg("usd").alias("adr_usd"))
 
 
+def property_peer_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Each property's rooms and daily rate per month, against the other properties of its chain family."""
+    chains = tables.hotel_chains(spark, root)
+    months = _occupied_nights(spark, root).groupBy("propertycode", F.trunc("night", "month").alias("month")).agg(
+        F.count("*").alias("rooms"), F.sum("usd").alias("revenue_usd"), F.count("usd").alias("converted"))
+    months = bk.attach_family(months, chains).where("family != '??'")
+    peers = Window.partitionBy("family", "month")  # one row a property
+    others = F.sum("converted").over(peers) - F.col("converted")
+    money = F.sum("revenue_usd").over(peers) - F.coalesce("revenue_usd", F.lit(0.0))
+    rates = months.select(
+        "propertycode", "month", "family", "rooms", (F.col("rooms") / F.sum("rooms").over(peers)).alias("room_share"), "revenue_usd",
+        F.when(F.col("converted") > 0, F.col("revenue_usd") / F.col("converted")).alias("adr_usd"),
+        F.when(others > 0, money / others).alias("peer_adr_usd"))
+    return rates.withColumn("adr_index", F.when(F.col("peer_adr_usd") != 0, F.col("adr_usd") / F.col("peer_adr_usd")))
+
+
 def booking_pace_report(spark: SparkSession, root: str) -> DataFrame:
     """Bookings on the books 90 to 0 days before arrival, as they stood then, per chain family and arrival month."""
     arrivals = (bk.attach_family(_current(spark, root).where("arrivaldate is not null"), tables.hotel_chains(spark, root))
