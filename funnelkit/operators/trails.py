@@ -10,7 +10,10 @@ aggregation is therefore done in two levels:
    chunk of event time);
 2. the partial trails of a group are ordered by chunk and joined.
 
-Only the final strings (the output itself) are assembled per group.
+Only the final strings (the output itself) are assembled per group. A row
+can't hold more than 2 GB, so a group whose trails have more than
+:data:`MOST_BYTES` together stops the query with an error that names the
+limit. At 60 characters a value and 12 trails, that is about 1.4 million events.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_MICROS = 60 * 1_000_000
+MOST_BYTES = 1_000_000_000
 
 
 @dataclass(frozen=True)
@@ -65,7 +69,10 @@ def ordered_trails(df: DataFrame, group_cols: list[str], order_cols: list[str],
               .agg(F.array_sort(F.collect_list("_row")).alias("_sorted"))
               .select(*group_cols, "_chunk", F.size("_sorted").cast("bigint").alias("_n"), *per_chunk))
     parts = F.array_sort(F.collect_list(F.struct("_chunk", *[f"_p{i}" for i in range(len(trails))])))
-    level2 = level1.groupBy(*group_cols).agg(parts.alias("_parts"), F.sum("_n").alias("_n"))
+    size = F.sum(sum(F.coalesce(F.octet_length(f"_p{i}"), F.lit(0)).cast("long") for i in range(len(trails))))
+    level2 = level1.groupBy(*group_cols).agg(parts.alias("_parts"), F.sum("_n").alias("_n"), size.alias("_size"))
+    too_long = F.raise_error(F.concat(F.lit(f"the trails of one group have more than {MOST_BYTES} bytes: "), F.col("_size").cast("string")))
+    level2 = level2.withColumn("_parts", F.when(F.col("_size") > MOST_BYTES, too_long).otherwise(F.col("_parts")))
     outs = []
     for i, t in enumerate(trails):
         pieces = F.transform(F.col("_parts"), _field(f"_p{i}"))

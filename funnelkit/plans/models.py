@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelkit.config import checkpoint_once
 from funnelkit.operators import features as ft
 from funnelkit.sources import tables
 
@@ -60,7 +61,7 @@ def session_behaviour_clusters(spark: SparkSession, root: str, k: int = 5, seed:
     the centre's total standardised activity, so segment 0 is the least
     engaged and the numbering is stable across runs with the same data.
     """
-    sessions = ft.session_behaviour(tables.web_events(spark, root))
+    sessions = checkpoint_once(ft.session_behaviour(tables.web_events(spark, root)))  # each fitting step reads them
     prepared = sessions.select("*", *[_log1p(c).alias(f"_l_{c}") for c in CLUSTER_FEATURES],
                                F.col("purchased").cast("double").alias("_l_purchased"))
     inputs = [f"_l_{c}" for c in CLUSTER_FEATURES] + ["_l_purchased"]
@@ -108,7 +109,7 @@ def purchase_propensity_model(spark: SparkSession, root: str, window_seconds: in
     device category, first collected medium, start hour and whether the
     visitor is returning; no event at or after the first purchase is used.
     """
-    sessions = ft.early_session_behaviour(tables.web_events(spark, root), window_seconds)
+    sessions = checkpoint_once(ft.early_session_behaviour(tables.web_events(spark, root), window_seconds))
     prepared = sessions.select("*", *[_log1p(c).alias(f"_n_{c}") for c in PROPENSITY_NUMERIC],
                                F.col("returning").cast("double").alias("_n_returning"),
                                F.col("purchased").cast("double").alias("_label"),
@@ -142,8 +143,8 @@ def no_show_risk_model(spark: SparkSession, root: str, train_fraction: float = 0
     the order (log-scaled), promo, phone-agent promo and company flags,
     chain family, order channel, currency and arrival weekday.
     """
-    rows = ft.reservation_features(tables.reservations(spark, root), tables.booking_orders(spark, root),
-                                   tables.hotel_chains(spark, root))
+    rows = checkpoint_once(ft.reservation_features(tables.reservations(spark, root), tables.booking_orders(spark, root),
+                                                   tables.hotel_chains(spark, root)))
     prepared = rows.select("*", *[_log1p(c).alias(f"_n_{c}") for c in NO_SHOW_NUMERIC],
                            *[F.col(c).cast("double").alias(f"_f_{c}") for c in NO_SHOW_FLAGS],
                            F.col("no_show").cast("double").alias("_label"),

@@ -18,6 +18,7 @@ from funnelkit.operators import sessions as ss
 from funnelkit.operators.attribution import DEFAULT_LOOKBACK_SECONDS, last_non_direct, source_medium_label
 from funnelkit.operators.trails import Trail, ordered_trails
 from funnelkit.plans.loads import prepared_sessions
+from funnelkit.sources.stored import row_hash
 from funnelkit.sources.tables import scan_event_shards, web_events
 
 # The shop the bundled sample tables describe; pass another profile for another site.
@@ -593,27 +594,22 @@ def transaction_duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
 def event_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per shard: rows and counts of rows failing the checks the reports rely on.
 
-    Whole-row repeats are found by grouping on every column (nested values
-    included); the other checks are counted on the de-duplicated rows times
-    their multiplicity, so the table is shuffled once.
+    Repeated rows are told by two independent 64-bit hashes of the whole row,
+    nested values included, so only these are shuffled.
     """
     events = web_events(spark, root)
-    distinct_rows = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_k"))
-    k = F.col("_k")
     is_purchase = F.col("event_name") == "purchase"
-
-    def times(cond):
-        return F.sum(F.when(cond, k).otherwise(F.lit(0))).cast("bigint")
-
-    return distinct_rows.groupBy("event_date").agg(
-        F.sum(k).cast("bigint").alias("rows"),
-        times(F.col("user_pseudo_id").isNull()).alias("missing_user"),
-        times(session_id_param().isNull()).alias("missing_session"),
-        times(F.col("device.web_info.hostname").isNull()).alias("missing_host"),
-        times(param_string("page_location").isNull()).alias("missing_location"),
-        F.sum(k - 1).cast("bigint").alias("duplicate_rows"),
-        times(is_purchase & F.col("event_value_in_usd").isNull()).alias("purchases_without_value"),
-        times(is_purchase & (F.col("event_value_in_usd") <= 0)).alias("nonpositive_value"))
+    checks = {
+        "missing_user": F.col("user_pseudo_id").isNull(), "missing_session": session_id_param().isNull(),
+        "missing_host": F.col("device.web_info.hostname").isNull(), "missing_location": param_string("page_location").isNull(),
+        "purchases_without_value": is_purchase & F.col("event_value_in_usd").isNull(),
+        "nonpositive_value": is_purchase & (F.col("event_value_in_usd") <= 0)}
+    kinds = events.select("event_date", row_hash(events, 1).alias("_a"), row_hash(events, 2).alias("_b"), *[c.alias(n) for n, c in checks.items()]) \
+        .groupBy("event_date", "_a", "_b").agg(F.count("*").alias("_k"), *[F.count_if(n).alias(n) for n in checks])
+    found = kinds.groupBy("event_date").agg(F.sum("_k").alias("rows"), F.sum(F.col("_k") - 1).alias("duplicate_rows"),
+                                            *[F.sum(n).alias(n) for n in checks])
+    return found.select("event_date", "rows", "missing_user", "missing_session", "missing_host", "missing_location", "duplicate_rows",
+                        "purchases_without_value", "nonpositive_value")
 
 
 def event_param_key_profile(spark: SparkSession, root: str) -> DataFrame:

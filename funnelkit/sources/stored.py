@@ -55,13 +55,21 @@ SHARDS = T.StructType([
 ])
 
 
+def row_hash(rows: DataFrame, seed: int = 0) -> Column:
+    """A 64-bit hash of whole rows. Unlike a plain one, it changes when a value moves to a field that was null."""
+    def leaves(column: Column, kind: T.DataType) -> list[Column]:
+        inner = [x for f in kind for x in leaves(column[f.name], f.dataType)] if isinstance(kind, T.StructType) else [column]
+        return [column.isNull(), *inner]
+    return F.xxhash64(F.lit(seed), *[x for f in rows.schema for x in leaves(F.col(f.name), f.dataType)])
+
+
 def shard_contents(rows: DataFrame, kept: Column) -> dict[str | None, tuple]:
     """For each shard date its number of rows, a checksum of them and how many are ``kept``; one entry a date.
 
     The checksum is a sum over rows, so their order doesn't matter and repeats do.
     """
     found = rows.groupBy("event_date").agg(
-        F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).cast("string"), F.count_if(kept)).collect()
+        F.count("*"), F.sum(row_hash(rows).cast("decimal(20,0)")).cast("string"), F.count_if(kept)).collect()
     return {date: tuple(rest) for date, *rest in found}
 
 

@@ -75,3 +75,17 @@ def test_landing_report_from_the_prepared_table(spark, odd_dir, shop, tmp_path):
         want = web.landing_performance_report(spark, folder, **period).collect()
         got = web.landing_performance_report(spark, folder, **period, prepared=prepared).collect()
         assert len(want) >= least and sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_attribution_report(spark, shop):
+    """The second session of ``c`` takes the touch of the first; ``a`` and ``b`` are direct."""
+    assert [tuple(r) for r in web.session_attribution_report(spark, shop).collect()] == [("(direct)", "(none)", 2), ("news", "email", 2)]
+
+
+def test_user_daily_report(spark, shop):
+    rows = {(str(r.date), r.user_pseudo_id): r for r in web.user_daily_report(spark, shop).collect()}
+    assert set(rows) == {("2024-01-01", "a"), ("2024-01-01", "b"), ("2024-01-01", None), ("2024-01-01", "c"), ("2024-01-02", "c")}
+    a, b, c = rows["2024-01-01", "a"], rows["2024-01-01", "b"], rows["2024-01-01", "c"]
+    # The purchases have no whole-number value, so their sum is unknown; the event without a session is left out.
+    assert (a.pageviews, a.session_count, a.donations, a.donations_amount, a.us_non_us) == (2, 1, 2, None, "United States")
+    assert (b.pageviews, b.session_count, b.donations, b.donations_amount) == (1, 1, 0, 0) and c.pageviews == 0

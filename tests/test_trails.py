@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from funnelkit.operators import trails
 from funnelkit.operators.trails import Trail, ordered_trails
 
 
@@ -28,3 +30,12 @@ def test_trails_match_brute_force(spark):
         want = ("\n".join(names) if names else None, "\n".join(n if n is not None else "null" for n in ordered),
                 len(ordered))
         assert got[g] == want, g
+
+
+def test_overlong_groups_stop_with_a_clear_error(spark, monkeypatch):
+    monkeypatch.setattr(trails, "MOST_BYTES", 50)
+    make = lambda n: spark.createDataFrame([(None, i, "x" * 9) for i in range(n)], "g string, event_timestamp long, v string")
+    run = lambda n: ordered_trails(make(n), ["g"], ["event_timestamp"], [Trail("v", F.col("v"))]).collect()
+    assert run(5)[0].event_count == 5
+    with pytest.raises(Exception, match="more than 50 bytes: 59"):
+        run(6)
