@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelkit.functions.dates import shard_date
 from funnelkit.functions.params import param_int, param_string, session_id_param
 from funnelkit.operators.bookings import PHONE_PROMO_PREFIXES, attach_family, latest_versions
 from funnelkit.operators.events import HOUSEKEEPING_EVENTS, UNCOUNTED_EVENTS, exclude_events
@@ -50,7 +51,7 @@ def session_behaviour(events: DataFrame) -> DataFrame:
         ((F.max("event_timestamp") - F.min("event_timestamp")) / F.lit(1e6)).alias("duration_s"),
         (F.sum("engagement_ms") / F.lit(1e3)).alias("engagement_s"),
         F.max(F.col("is_purchase").cast("int")).alias("purchased"))
-        .withColumn("session_date", F.try_to_date(F.col("first_event_date"), "yyyyMMdd"))
+        .withColumn("session_date", shard_date("first_event_date"))
         .drop("first_event_date"))
 
 
@@ -91,7 +92,7 @@ def early_session_behaviour(events: DataFrame, window_seconds: int = 120) -> Dat
                     *[f"early_{e}" for e in EARLY_STEP_EVENTS]]
     return (starts.join(counts, list(SESSION_KEYS), "left")
             .select(*SESSION_KEYS,
-                    F.try_to_date(F.col("first_event_date"), "yyyyMMdd").alias("session_date"),
+                    shard_date("first_event_date").alias("session_date"),
                     F.coalesce(F.col("_first.device_category"), F.lit("(unknown)")).alias("device_category"),
                     (F.coalesce(F.col("_first.session_number"), F.lit(1)) > 1).cast("int").alias("returning"),
                     F.coalesce(F.col("_first.medium"), F.lit("(none)")).alias("medium"),

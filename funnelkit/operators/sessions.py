@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelkit.functions.dates import shard_date
 from funnelkit.functions.exact import fixed_point
 from funnelkit.functions.params import param_int, param_string, session_id_param
 from funnelkit.operators.events import (HOUSEKEEPING_EVENTS, ORDER_COLUMNS, UNCOUNTED_EVENTS,
@@ -96,7 +97,7 @@ def session_rollup(events: DataFrame, touch: Column | None = None) -> DataFrame:
         first_by_order(F.col("device_category")).alias("first_device_category"),
         F.count(F.col("purchase_image")).alias("purchases"),
         F.sum(F.col("purchase_image")).alias("purchase_image"),
-    ).withColumn("session_date", F.try_to_date(F.col("first_event_date"), "yyyyMMdd")))
+    ).withColumn("session_date", shard_date("first_event_date")))
 
 
 def session_touches(rollup: DataFrame) -> DataFrame:
@@ -150,4 +151,4 @@ def session_visit_kind(events: DataFrame) -> DataFrame:
         F.min("event_date").alias("first_event_date"),
         F.max((F.col("event_name") == "first_visit").cast("int")).alias("has_first_visit"),
         first_by_order(F.col("session_number"), F.col("session_number").isNotNull()).alias("session_number"),
-    ).withColumn("session_date", F.try_to_date(F.col("first_event_date"), "yyyyMMdd")))
+    ).withColumn("session_date", shard_date("first_event_date")))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from funnelkit import schemas
 from funnelkit.config import storage_root
+from funnelkit.functions.dates import shard_date
 from funnelkit.functions.params import session_id_param
 from funnelkit.operators import bookings as bk
 from funnelkit.operators.attribution import DEFAULT_LOOKBACK_SECONDS, last_non_direct
@@ -90,7 +91,7 @@ def prepared_sessions(prepared: DataFrame, start: str, end: str,
         .withColumn("touch", F.when(~F.col("touch_is_null"), F.struct(*fields)))
     ts = F.col("event_timestamp")
     sessions = rows.groupBy("user_pseudo_id", "ga_session_id").agg(
-        F.try_to_date(F.min("event_date"), "yyyyMMdd").alias("session_date"), (F.max(ts) - F.min(ts)).alias("duration_us"),
+        shard_date(F.min("event_date")).alias("session_date"), (F.max(ts) - F.min(ts)).alias("duration_us"),
         F.min(F.struct(ts, F.col("touch").isNull().alias("none"), "touch"))["touch"].alias("first_touch"),
         F.min(F.when(F.col("touch").isNotNull(), F.struct((-ts).alias("back"), "touch")))["touch"].alias("last_touch"))
     touch = F.col("attributed_touch")
@@ -114,13 +115,8 @@ def prepared_session_attribution(spark: SparkSession, root: str, start: str = "2
 QUARANTINE = T.StructType([*schemas.WEB_EVENTS.fields, T.StructField("reason", T.StringType()), T.StructField("shard", T.StringType())])
 
 
-def _valid_date() -> F.Column:
-    date = F.col("event_date")
-    return F.coalesce((F.length(date) == 8) & F.try_to_date(date, "yyyyMMdd").isNotNull(), F.lit(False))
-
-
 def _invalid_reason() -> F.Column:
-    return (F.when(~_valid_date(), F.lit("invalid event_date"))
+    return (F.when(shard_date("event_date").isNull(), F.lit("invalid event_date"))
             .when(F.col("event_timestamp").isNull(), F.lit("missing event_timestamp"))
             .when(F.col("event_name").isNull() | (F.col("event_name") == ""), F.lit("missing event_name")))
 
@@ -137,11 +133,11 @@ def ingest_web_events(spark: SparkSession, root: str, target: str | None = None,
     """
     base = target or default_target(spark, "web_events", root)
     source = spark.read.schema(schemas.WEB_EVENTS).parquet(tables.table_path(root, "web_events"))
-    rows = source.withColumn("reason", _invalid_reason()).withColumn("shard", F.when(_valid_date(), F.col("event_date")).otherwise("invalid"))
+    rows = source.withColumn("reason", _invalid_reason()).withColumn("shard", F.when(shard_date("event_date").isNotNull(), F.col("event_date")).otherwise("invalid"))
     found = stored.shard_contents(source, _invalid_reason().isNull())
     held = {d: n for d, n in stored.loaded_shards(spark, f"{base}/shards").items() if d in found}
     changed = [d for d in found if held.get(d) != found[d]]
-    dated = {r[0] for r in spark.createDataFrame([(d,) for d in found], "event_date string").where(_valid_date()).collect()}
+    dated = {r[0] for r in spark.createDataFrame([(d,) for d in found], "event_date string").where(shard_date("event_date").isNotNull()).collect()}
     steps = [d for d in stored.in_date_order(changed) if d in dated]
     steps = [steps[i:i + dates_per_step] for i in range(0, len(steps), dates_per_step)]
     if set(changed) - dated:  # rows without a valid date are loaded together

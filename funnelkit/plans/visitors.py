@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelkit.config import checkpoint_once
+from funnelkit.functions.dates import shard_date
 from funnelkit.operators.events import distinct_purchases
 from funnelkit.operators.rolling import rolling
 from funnelkit.plans.loads import default_target
@@ -66,7 +67,7 @@ def summarise_visitors(spark: SparkSession, root: str, target: str | None = None
     than when they were summarised; for the others, just the date column is.
     """
     path = target or default_target(spark, "visitor_summaries", root)
-    valid = (F.length("event_date") == 8) & F.try_to_date(F.col("event_date"), "yyyyMMdd").isNotNull()
+    valid = shard_date("event_date").isNotNull()
     events = web_events(spark, root).where(valid)
     held = dict(stored.read_stored(spark, path, VISITOR_SUMMARIES).select("event_date", "rows").collect())
     found = dict(events.groupBy("event_date").count().collect())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelkit.functions import classify
+from funnelkit.functions.dates import shard_date
 from funnelkit.functions.exact import exact_money_sum, fixed_point, fixed_point_to_decimal, round_ratio
 from funnelkit.functions.params import param_int, param_string, session_id_param
 from funnelkit.operators import events as ev
@@ -383,9 +384,11 @@ def user_lifetime_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_daily_report(spark: SparkSession, root: str, start: str = "20240101", end: str = "20240331",
-                      home_country: str = "United States") -> DataFrame:
+                      home_country: str = "United States", strict_dates: bool = False) -> DataFrame:
     """Per user, day, device and place: page views, sessions and the sessions' purchase totals.
 
+    A shard date that is no date is null, or with ``strict_dates`` an error.
+
     Events are first reduced to one row per (session, day, device, place)
     with partial counts; session totals are then summed over those few rows
     per session (a window over reduced data, not over events) and the result
@@ -414,7 +417,7 @@ def user_daily_report(spark: SparkSession, root: str, start: str = "20240101", e
               .withColumn("amount", F.sum("amount").over(w))
               .withColumn("donations_amount", F.when(F.col("donations") == 0, F.lit(0).cast("bigint"))
                           .otherwise(F.col("amount"))))
-    return (totals.groupBy(F.try_to_date(F.col("event_date"), "yyyyMMdd").alias("date"), "user_pseudo_id",
+    return (totals.groupBy(shard_date("event_date", strict_dates).alias("date"), "user_pseudo_id",
                            "device_category", "region", "city", "us_non_us",
                            F.col("donations").cast("bigint").alias("donations"), "donations_amount")
             .agg(F.max("session_source").alias("session_source"), F.max("session_medium").alias("session_medium"),
@@ -527,7 +530,7 @@ def ecommerce_step_funnel(spark: SparkSession, root: str) -> DataFrame:
         F.min("event_date").alias("first_event_date"), *flags,
         F.max(F.coalesce(bought, F.lit(False)).cast("int")).alias("purchase"),
         F.sum(F.when(bought, fixed_point("event_value_in_usd"))).alias("image"))
-    daily = (sessions.groupBy(F.try_to_date(F.col("first_event_date"), "yyyyMMdd").alias("session_date"))
+    daily = (sessions.groupBy(shard_date("first_event_date").alias("session_date"))
              .agg(F.count(F.lit(1)).alias("sessions"),
                   *[F.sum(step).cast("bigint").alias(f"{step}_sessions") for step in SHOP_STEPS],
                   F.sum("purchase").cast("bigint").alias("purchase_sessions"),
@@ -548,7 +551,7 @@ def weekly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     partial aggregate), so the per-device step below sees at most one row
     per calendar week; the cohort table is weeks by weeks.
     """
-    week = F.date_trunc("week", F.try_to_date(F.col("event_date"), "yyyyMMdd")).cast("date")
+    week = F.date_trunc("week", shard_date("event_date")).cast("date")
     active = (web_events(spark, root).where(F.col("user_pseudo_id").isNotNull())
               .select("user_pseudo_id", week.alias("week")).where(F.col("week").isNotNull())
               .groupBy("user_pseudo_id", "week").agg(F.count(F.lit(1)).alias("_events")))
