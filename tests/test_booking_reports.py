@@ -97,3 +97,35 @@ def test_occupancy_forecast_uses_only_what_was_known(spark, odd_dir, tmp_path):
     tables.hotel_chains(spark, odd_dir).write.parquet(f"{root}/hotel_chains.parquet")
     known = {(r.family, r.night): r.forecast for r in stays.occupancy_forecast(spark, root).collect()}
     assert all(known[r.family, r.night] == pytest.approx(r.forecast) for r in rows if (r.family, r.night) in known)
+
+
+@pytest.fixture(scope="module")
+def stayed(spark, tmp_path_factory):
+    """Four bookings of one property, the first in two versions; all made up."""
+    root, day = str(tmp_path_factory.mktemp("stays")), lambda month, n: dt.datetime(2021, month, n, 9)
+
+    def version(resid, status, nights, amount, currency, updated):
+        return (*booking(resid, resid, status, nights=nights)[:10], amount, currency, day(8, 2), updated)
+
+    rows = {
+        "reservations": [version(1, "ABANDONED", 2, 80.0, "USD", day(9, 1)), version(1, "CONFIRMED", 2, 80.0, "USD", day(9, 5)),
+                         version(2, "confirmed", 4, 100.0, "eur", day(8, 2)), version(4, "PHONED", 1, 10.0, "XXX", day(9, 10)),
+                         version(5, "CANCELED", 2, 50.0, "USD", day(8, 2))],
+        "collections": [(1, "C1", "PM", 75.0, day(9, 20))], "hotel_chains": [("AB", "North", "Inns")],
+        "fx_rates": [(1, dt.date(2021, 7, 30), "EUR", 9.0), (2, dt.date(2021, 7, 30), "EUR", 1.2), (3, dt.date(2021, 8, 3), "EUR", 7.0)]}
+    for name, data in rows.items():
+        spark.createDataFrame(data, schemas.TABLES[name]).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_revenue_and_unpaid_bookings(spark, stayed):
+    """Euros count at the last rate before the booking, as corrected; one currency has no rate."""
+    assert [tuple(r) for r in stays.chain_revenue_report(spark, stayed).collect()] == [("North", dt.date(2021, 9, 1), 4, 250.0, 75.0, 1)]
+    assert [tuple(r) for r in stays.unpaid_booking_aging(spark, stayed, "2021-09-30").collect()] == [("North", "0-30", 2, 120.0)]
+
+
+def test_nights_and_pace(spark, stayed):
+    nights = {r.night.day: tuple(r)[2:] for r in stays.stay_night_calendar(spark, stayed).collect()}
+    assert nights == {10: (3, 3, 70.0, 35.0), 11: (2, 0, 70.0, 35.0), 12: (1, 0, 30.0, 30.0), 13: (1, 0, 30.0, 30.0)}
+    pace = {r.days_before: r.bookings for r in stays.booking_pace_report(spark, stayed).collect()}
+    assert pace == {90: 0, 60: 0, 30: 1, 14: 1, 7: 1, 0: 2}
