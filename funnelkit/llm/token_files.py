@@ -63,11 +63,19 @@ class TextEncoder:
         # Byte-level vocabularies write each byte as a character: itself if visible, else one from 256 on.
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self.letters = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(visible)))}
+        self.known: dict[str, bytes] = {}
         self.marks = {c: self.tokenizer.encode(c, add_special_tokens=False).ids for c in ".,;:!?"} | {"": []}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def known_after_space(self, words: list[str]) -> list[bytes]:
+        """:meth:`after_space`, with the words of the run of texts before looked up."""
+        new = [w for w in words if w not in self.known]
+        self.known.update(zip(new, self.after_space(new)))
+        self.known = {w: self.known[w] for w in words}
+        return list(self.known.values())
+
     def after_space(self, words: list[str]) -> list[bytes]:
         """Ids of a space and each word. Plain words, and a mark after them, go straight to the model; others in long runs."""
         out: list[bytes | None] = [None] * len(words)
@@ -110,7 +118,7 @@ class TextEncoder:
         opening = [self.whole(words[c]) for c in codes[first]]
         codes[ends[1:] - 1] = len(words)
         codes[first] = len(words) + 1 + np.arange(len(first))
-        values = [*self.after_space(words), end, *opening]
+        values = [*self.known_after_space(words), end, *opening]
         for i in np.flatnonzero(pc.match_substring_regex(texts, f"{self.blank} {self.blank}").to_numpy(zero_copy_only=False)):
             values[len(words) + 1 + i] = self.whole(texts[i].as_py())
             codes[first[i] + 1:ends[i + 1] - 1] = len(values)
