@@ -60,9 +60,15 @@ class BatchWords(NamedTuple):
     ends: np.ndarray  # text i has codes[ends[i]:ends[i + 1]]
 
 
-def batch_words(lists: pa.ListArray) -> BatchWords:
+def coded_words(lists: pa.ListArray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
+    """The fields of :class:`BatchWords` with the words still in Arrow."""
     coded = lists.flatten().dictionary_encode()
-    return BatchWords(coded.dictionary.to_pylist(), coded.indices.to_numpy(), lists.offsets.to_numpy())
+    return coded.dictionary, coded.indices.to_numpy(), lists.offsets.to_numpy()
+
+
+def batch_words(lists: pa.ListArray) -> BatchWords:
+    words, codes, ends = coded_words(lists)
+    return BatchWords(words.to_pylist(), codes, ends)
 
 
 def lower_words(texts: pa.Array) -> BatchWords:
@@ -70,9 +76,9 @@ def lower_words(texts: pa.Array) -> BatchWords:
     return batch_words(pc.utf8_split_whitespace(pc.utf8_lower(texts.fill_null(""))))
 
 
-def joined_by_text(values: list[bytes], codes: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+def joined_by_text(values: list[bytes] | pa.BinaryArray, codes: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
     """The value of each word of a text, joined, for each text."""
-    every = pa.array(values, pa.binary()).take(pa.array(codes))
+    every = (values if isinstance(values, pa.Array) else pa.array(values, pa.binary())).take(pa.array(codes))
     offsets = np.frombuffer(every.buffers()[1], np.int32, len(every) + 1)
     return pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets[ends].tobytes()), every.buffers()[2]])
 

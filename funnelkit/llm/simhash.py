@@ -144,8 +144,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3,
     marked, _ = write_and_reread(docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), shingle).alias("fp")),
                                  "fingerprints")
     prints = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    joined = connected_components(link_fingerprints(marked.select("fp").distinct(), max_bits))
-    firsts = joined.join(prints, F.col("vertex") == F.col("fp")).groupBy("component").agg(F.min("first_id").alias("joint_id"))
-    joint = joined.join(firsts, "component").select(F.col("vertex").alias("fp"), "joint_id")
+    joined = checkpoint_once(connected_components(link_fingerprints(marked.select("fp").distinct(), max_bits)))
+    firsts = joined.join(prints.drop("n"), F.col("vertex") == F.col("fp")).groupBy("component") \
+        .agg(F.min("first_id").alias("joint_id"), F.count("*").alias("n"))
+    joint = join_by_key(joined, firsts, "component").select(F.col("vertex").alias("fp"), "joint_id")
     ids = checkpoint_once(prints.join(joint, "fp", "left").select("fp", "n", F.coalesce("joint_id", "first_id").alias("component_id")))
     return join_by_key(marked, ids, "fp").select("doc_id", "fp", "component_id")

@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelkit.llm.common import batch_words, in_runs, joined_by_text, new_folder, remove, write_and_reread
+from funnelkit.llm.common import coded_words, in_runs, joined_by_text, new_folder, remove, write_and_reread
 
 MAX_BITS = 16
 CHECKPOINT_EVERY = 512
@@ -63,18 +63,21 @@ class TextEncoder:
         # Byte-level vocabularies write each byte as a character: itself if visible, else one from 256 on.
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self.letters = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(visible)))}
-        self.known: dict[str, bytes] = {}
+        self.known = pa.array([], pa.string()), pa.array([], pa.binary())
         self.marks = {c: self.tokenizer.encode(c, add_special_tokens=False).ids for c in ".,;:!?"} | {"": []}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def known_after_space(self, words: list[str]) -> list[bytes]:
+    def known_after_space(self, words: pa.StringArray) -> pa.BinaryArray:
         """:meth:`after_space`, with the words of the run of texts before looked up."""
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, self.after_space(new)))
-        self.known = {w: self.known[w] for w in words}
-        return list(self.known.values())
+        place = pc.index_in(words, value_set=self.known[0])
+        new = place.is_null()
+        found = pa.array(self.after_space(words.filter(new).to_pylist()), pa.binary())
+        place = place.fill_null(0).to_numpy().copy()
+        place[new.to_numpy(zero_copy_only=False)] = len(self.known[1]) + np.arange(len(found))
+        self.known = words, pa.concat_arrays([self.known[1], found]).take(pa.array(place))
+        return self.known[1]
 
     def after_space(self, words: list[str]) -> list[bytes]:
         """Ids of a space and each word. Plain words, and a mark after them, go straight to the model; others in long runs."""
@@ -113,16 +116,16 @@ class TextEncoder:
         if not self.by_word:
             return pa.array([self.whole(t) + end for t in texts.to_pylist()], pa.binary())
         # One more word at the end of each text makes room for the end id.
-        words, codes, ends = batch_words(pc.split_pattern(pc.binary_join_element_wise(texts, "", " "), " "))
-        codes, first = codes.copy(), ends[:-1]
-        opening = [self.whole(words[c]) for c in codes[first]]
-        codes[ends[1:] - 1] = len(words)
-        codes[first] = len(words) + 1 + np.arange(len(first))
-        values = [*self.known_after_space(words), end, *opening]
+        words, codes, ends = coded_words(pc.split_pattern(pc.binary_join_element_wise(texts, "", " "), " "))
+        codes, first, n = codes.copy(), ends[:-1], len(words)
+        others = [end, *map(self.whole, words.take(pa.array(codes[first])).to_pylist())]
+        codes[ends[1:] - 1] = n
+        codes[first] = n + 1 + np.arange(len(first))
         for i in np.flatnonzero(pc.match_substring_regex(texts, f"{self.blank} {self.blank}").to_numpy(zero_copy_only=False)):
-            values[len(words) + 1 + i] = self.whole(texts[i].as_py())
-            codes[first[i] + 1:ends[i + 1] - 1] = len(values)
-        return joined_by_text([*values, b""], codes, ends)
+            others[1 + i] = self.whole(texts[i].as_py())
+            codes[first[i] + 1:ends[i + 1] - 1] = n + len(others)
+        values = pa.concat_arrays([self.known_after_space(words), pa.array([*others, b""], pa.binary())])
+        return joined_by_text(values, codes, ends)
 
 
 @lru_cache(maxsize=1)
