@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.llm.common import in_parts, lower_words
+from funnelkit.llm.common import in_parts, in_runs, lower_words
 
 SEED_WORDS = 3
 #: A seed may turn up by chance at most once in so many words.
@@ -41,6 +41,8 @@ EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
                       "|[^\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
 OTHER = -1
+#: Texts that are split into words at a time, which bounds the memory of a task.
+TEXTS = 3000
 
 
 def bare_words(word: str) -> list[str]:
@@ -143,8 +145,9 @@ def _item_finder(docs: DataFrame, items: DataFrame, text_col: str) -> ItemFinder
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(number) + 1, np.int64)
         for batch in batches:
-            for codes in word_codes(batch.column(0), number):
-                total += np.bincount(codes + 1, minlength=len(total))
+            for i in range(0, batch.num_rows, TEXTS):
+                for codes in word_codes(batch.column(0)[i:i + TEXTS], number):
+                    total += np.bincount(codes + 1, minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["code", "n"])
 
     counts = np.zeros(len(number) + 1, np.int64)  # the last entry is for words outside the benchmark
@@ -161,7 +164,7 @@ def find_items(text: Column, finders: list[ItemFinder]) -> Column:
         def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64())]))
             for batch in batches:
-                yield pa.array([finder.find(codes) for codes in word_codes(batch, finder.number)], kind)
+                yield in_runs(batch, lambda texts: pa.array([finder.find(c) for c in word_codes(texts, finder.number)], kind), TEXTS)
 
         return found(text)
 
