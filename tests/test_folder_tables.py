@@ -1,6 +1,5 @@
 """Streams read tables stored as one file or as a folder of part files, and loads notice rows that arrive later."""
 
-import os
 import shutil
 
 import pytest
