@@ -52,20 +52,24 @@ def bare_words(word: str) -> list[str]:
     return [w for part in UNSPACED.findall(word) if (w := EDGES.sub("", part))]
 
 
-def texts_as_words(texts: pa.Array) -> tuple[list[list[str]], np.ndarray, np.ndarray]:
-    """The words of each distinct string between spaces; all such strings of the texts in order; where each text ends."""
-    found, codes, ends = lower_words(texts)
-    return [bare_words(w) for w in found], codes, ends
-
-
 def word_codes(texts: pa.Array, number: dict[str, int]) -> list[np.ndarray]:
     """Each text as the numbers of its words; :data:`OTHER` for unknown ones, bare punctuation left out."""
-    words, codes, ends = texts_as_words(texts)
-    sizes = np.array([len(w) for w in words], np.int64)
-    known = np.array([number.get(w, OTHER) for several in words for w in several], np.int64)
-    places, starts = sizes[codes], (np.cumsum(sizes) - sizes)[codes]
-    after = np.cumsum(places)
-    known = known[np.arange(places.sum()) + np.repeat(starts - after + places, places)]
+    strings, codes, ends = lower_words(texts)
+    known, sizes = [], np.ones(len(strings), np.int32)  # of the words in each distinct string between spaces
+    for i, string in enumerate(strings):
+        if string.isalnum() and string.isascii():
+            known.append(number.get(string, OTHER))
+        else:
+            words = bare_words(string)
+            known += [number.get(w, OTHER) for w in words]
+            sizes[i] = len(words)
+    known, first = np.array(known, np.int64), np.cumsum(sizes, dtype=np.int32) - sizes
+    places = sizes[codes]
+    after = np.cumsum(places, dtype=np.int64)
+    if (sizes > 1).any():
+        known = known[np.arange(after[-1]) + np.repeat(first[codes] - after + places, places)]
+    else:
+        known = known[first[codes[places > 0]]]
     ends = np.concatenate([[0], after])[ends].tolist()
     return [known[a:b] for a, b in zip(ends, ends[1:])]
 
@@ -140,7 +144,7 @@ def item_finders(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
 def _item_finder(docs: DataFrame, items: DataFrame, text_col: str) -> ItemFinder:
     rows = sorted(items.collect(), key=lambda r: (r["id"] is None, r["id"] or 0, r["text"]))
     texts = pa.array([r["text"] for r in rows], pa.string())
-    number = {w: i for i, w in enumerate(sorted({w for several in texts_as_words(texts)[0] for w in several}))}
+    number = {w: i for i, w in enumerate(sorted({w for string in lower_words(texts).words for w in bare_words(string)}))}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(number) + 1, np.int64)
