@@ -110,7 +110,7 @@ def five_field_touch() -> Column:
 
 
 def source_mirror_touch() -> Column:
-    """Three-field touch whose campaign repeats the source (the original report's mapping).
+    """Three-field touch whose campaign repeats the source, as reports by source expect.
 
     NULL when source and medium are both NULL, so a campaign-only event is no touch.
     """

@@ -17,7 +17,7 @@ from funnelkit.sources import tables
 
 # Departure period of the sample collection report.
 DEFAULT_PERIOD = ("2021-09-01 00:00:00", "2021-10-19 23:59:59")
-# The guest the original funnel report is restricted to in the sample tables.
+# The guest that the funnel of one guest shows by default.
 DEFAULT_GUEST = ("Ilse", "Varnholt")
 
 

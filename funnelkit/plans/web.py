@@ -436,7 +436,7 @@ def landing_performance_report(spark: SparkSession, root: str, start: str | None
     """Engagement, conversion and revenue per day, host, attributed source and landing page.
 
     Sessions carry their first-hit host class, landing page and type, and the
-    prior-lookback attribution. As in the original report a session with n
+    prior-lookback attribution. By the definition of the averages a session with n
     purchases contributes n rows to the averages (the purchase fan-out), a
     repeated transaction id counts once in ``orders`` but each time in
     ``revenue``, and sessions without a landing title are dropped after the
