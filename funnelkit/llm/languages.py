@@ -206,7 +206,7 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<lang: string, score: double>")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield in_runs(batch, lambda texts: text_languages(model, texts), 3000)
+            yield in_runs(batch, lambda texts: text_languages(model, texts), 1500)
 
     return predicted(text).alias("predicted")
 
