@@ -27,7 +27,8 @@ def _keyed(events: DataFrame) -> DataFrame:
 
 
 def _is_purchase() -> Column:
-    return (F.col("event_name") == "purchase") & (F.col("event_value_in_usd") > 0)
+    """Whether the event is a purchase with a value above zero; one without a value is not."""
+    return F.coalesce((F.col("event_name") == "purchase") & (F.col("event_value_in_usd") > 0), F.lit(False))
 
 
 def _touch_medium() -> Column:

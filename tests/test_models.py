@@ -129,6 +129,17 @@ def test_clusters_separate_built_behaviours(spark, tmp_path):
     assert {seg[f"c{i}"] for i in range(1, 300, 2)} == {1}
 
 
+def test_clusters_take_sessions_that_hold_only_a_purchase_without_value(spark, tmp_path):
+    start = DAY0.timestamp()
+    rows = [_event(f"c{i}", i + 1, start + i, "page_view", url=f"/p{i}", engagement=1000 * i) for i in range(6)]
+    rows += [_event("valued", 7, start, "purchase", value=20.0), _event("blank", 8, start, "purchase")]
+    root = str(tmp_path / "tables")
+    _events_df(spark, rows).write.parquet(f"{root}/web_events.parquet")
+    got = {r.user_pseudo_id: (r.purchased, r.segment) for r in models.session_behaviour_clusters(spark, root, k=2).collect()}
+    assert len(got) == 8 and {user for user, (purchased, _) in got.items() if purchased} == {"valued"}
+    assert got["blank"][0] == 0 and {segment for _, segment in got.values()} == {0, 1}
+
+
 def _booking_tables(spark, root, seed=11, n=2500):
     rng = random.Random(seed)
     res, orders = [], []
