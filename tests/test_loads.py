@@ -104,6 +104,19 @@ def test_ingest_sets_invalid_rows_aside_and_follows_its_source(spark, source, tm
         assert aside.count() == sum(not valid(r) for r in every) and aside.where("reason is null").count() == 0
 
 
+def test_ingest_shuffles_whole_events_once(spark, source, tmp_path, monkeypatch):
+    plans, replace = [], loads.stored.replace_partitions
+
+    def noted(rows, path, *args, in_order=False, **kwargs):
+        if path.endswith("/events"):
+            written = rows if in_order else rows.hint("rebalance", "event_date")
+            plans.append(written._jdf.queryExecution().executedPlan().toString())
+        replace(rows, path, *args, **kwargs, **({"in_order": True} if in_order else {}))
+    monkeypatch.setattr(loads.stored, "replace_partitions", noted)
+    loads.ingest_web_events(spark, source(FIRST), str(tmp_path / "out"))
+    assert plans and {plan.count("Exchange ") for plan in plans} == {1}
+
+
 def test_current_reservations_take_the_latest_version(spark, sf_tiny, tmp_path):
     got = loads.reservations_current(spark, sf_tiny, str(tmp_path / "out")).toPandas()
     rows = spark.read.parquet(f"{sf_tiny}/reservations.parquet").toPandas()
