@@ -49,6 +49,19 @@ def test_stream_event_ingest_is_exactly_once_across_restarts(spark, sf_tiny, tmp
     assert _rows(first) == _rows(again)
 
 
+def test_stream_event_ingest_keeps_no_rows_in_stream_state(spark, sf_tiny, tmp_path):
+    root, target = str(tmp_path / "in"), str(tmp_path / "out")
+    source = spark.read.schema(schemas.WEB_EVENTS).parquet(tables.table_path(sf_tiny, "web_events"))
+    newest = F.col("event_date") >= "20240301"
+    source.where(newest).write.parquet(f"{root}/web_events.parquet")
+    jobs.stream_event_ingest(spark, root, target)
+    # Everything arrives again, with rows that are weeks older than the newest seen.
+    source.write.mode("append").parquet(f"{root}/web_events.parquet")
+    got = jobs.stream_event_ingest(spark, root, target)
+    assert _rows(got) == _rows(source.distinct().groupBy("event_date").count())
+    assert not list(tmp_path.glob("out/*/state/*"))
+
+
 def test_stream_reservation_upserts_equal_batch_current_state(spark, odd_dir, tmp_path):
     target = str(tmp_path / "upserts")
     streamed = jobs.stream_reservation_upserts(spark, odd_dir, target)
